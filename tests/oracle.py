@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 from pathlib import Path
@@ -22,6 +23,8 @@ def duck(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(value, places: int):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
