@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revrec.operators.profile import ranked_top
+from revrec.session import ship_package
 
 
 def _prune(counts: pd.Series, counters: int) -> pd.Series:
@@ -40,6 +41,7 @@ def _summaries(key: str, counters: int):
 
 def heavy_hitters(df: DataFrame, key: str, counters: int = 2000) -> DataFrame:
     """(key, estimate) for candidate frequent non-null values of a string column."""
+    ship_package(df.sparkSession)
     summaries = df.select(key).where(F.col(key).isNotNull()).mapInPandas(
         _summaries(key, counters), f"{key} string, estimate long")
     return summaries.groupBy(key).agg(F.sum("estimate").alias("estimate"))

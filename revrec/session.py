@@ -7,7 +7,10 @@ never replaced by a machine-local folder.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +41,33 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Python-side operators (Arrow batches with NumPy) run functions of this
+    package on the executors; the package is zipped on the driver and added
+    with ``addPyFile``, the programmatic form of ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_revrec_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    handle, path = tempfile.mkstemp(prefix="revrec-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    sc._revrec_shipped = True
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; fails loudly when none is set."""
     root = spark.sparkContext.getCheckpointDir()
@@ -50,9 +77,14 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(conf_dir)
             root = spark.sparkContext.getCheckpointDir()
     if root is None:
-        raise RuntimeError(
-            "No checkpoint folder is set: configure spark.checkpoint.dir with a "
-            "folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint folder is set: configure spark.checkpoint.dir with a "
+                "folder every executor can reach")
+        # A local session without the setting (tests, notebooks): every task runs
+        # on this machine, so a private scratch folder is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revrec-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
