@@ -14,8 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAYLOAD_SCHEMA = "customer_id array<bigint>, product_id array<string>"
-_INT_LIST = r"^\[(-?[0-9]+(,-?[0-9]+)*)?\]$"
-_STRING_LIST = r'^\[("([^"\\]|\\.)*"(,"([^"\\]|\\.)*")*)?\]$'
+# A list is checked by deleting every well-formed element and requiring only
+# commas to remain: each pattern then matches one short element at a time, so
+# long lists never drive the regex engine into deep recursion.
+_INT_ELEMENT = r"-?[0-9]+"
+_STRING_ELEMENT = r'"(?:[^"\\]|\\.)*"'
+_ONLY_COMMAS = r"^\[,*\]$"
+
+
+def _only(raw_list: Column, element: str) -> Column:
+    """True when the raw JSON list holds nothing but elements matching ``element``."""
+    return F.regexp_replace(raw_list, element, "").rlike(_ONLY_COMMAS)
 
 
 def parse_payload(payload: Column) -> Column:
@@ -27,7 +36,7 @@ def parse_payload(payload: Column) -> Column:
     typed = F.from_json(payload, PAYLOAD_SCHEMA)
     raw = F.from_json(payload, "map<string,string>")
     customers, products = typed["customer_id"], typed["product_id"]
-    well_formed = (raw["customer_id"].rlike(_INT_LIST) & raw["product_id"].rlike(_STRING_LIST)
+    well_formed = (_only(raw["customer_id"], _INT_ELEMENT) & _only(raw["product_id"], _STRING_ELEMENT)
                    & customers.isNotNull() & products.isNotNull())
     nc, np_ = F.size(customers), F.size(products)
     c = F.when((nc == 1) & (np_ != 1), F.array_repeat(F.get(customers, 0), np_)).otherwise(customers)
