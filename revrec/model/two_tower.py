@@ -108,8 +108,19 @@ class TwoTowerModel:
                 .drop("_a", "_b"))
 
     def score_raw(self, pairs: DataFrame) -> DataFrame:
-        """Add ``prediction`` to raw (customer_id, product_id) pairs."""
-        return self.score_indexed(self.encode(pairs))
+        """Add ``user``, ``item`` and ``prediction`` to raw (customer_id, product_id) pairs.
+
+        The dictionaries are joined to the tower tables first (both keyed by the
+        dense number), so the pair table, the large side, is shuffled for only two
+        joins: one keyed by customer and one by product.
+        """
+        users = self.customers.join(
+            self.user_towers().select(F.col("idx").alias("user"), F.col("vec").alias("_a")), "user")
+        items = self.products.join(
+            self.item_towers().select(F.col("idx").alias("item"), F.col("vec").alias("_b")), "item")
+        return (pairs.join(users, "customer_id", "left").join(items, "product_id", "left")
+                .withColumn("prediction", dot(F.col("_a"), F.col("_b")))
+                .drop("_a", "_b"))
 
     # Catalogue ranking ---------------------------------------------------------------------
     def top_items(self, users: DataFrame, k: int = 10, users_per_cell: int = 4096,

@@ -41,3 +41,17 @@ def dense_positions(df: DataFrame, order: list[Column], name: str = "pos",
     return (ranged.join(F.broadcast(offset_df), "_part")
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_part", "_local", "_offset"))
+
+
+def ranks_within(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """Add ``name`` (int, 1..n per group) following ``order`` inside each group.
+
+    One global range-partitioned ranking over (group, order) replaces a window
+    per group, so a group as large as the whole table is still spread over
+    many tasks; each group's first position comes from a per-group minimum.
+    """
+    ranked = dense_positions(df, [F.asc(g) for g in group] + order, "_gpos")
+    starts = ranked.groupBy(*group).agg(F.min("_gpos").alias("_start"))
+    return (ranked.join(starts, group)
+            .withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("int"))
+            .drop("_gpos", "_start"))
