@@ -25,10 +25,12 @@ def _prepared(spark: SparkSession, tables_dir: str) -> prepare.PreparedRatings:
     return prepare.prepare_ratings(tables.reviews(spark, tables_dir))
 
 
-def _fit(p: prepare.PreparedRatings, params: TrainParams):
+def _fit(p: prepare.PreparedRatings, params: TrainParams, with_history: bool = True):
+    """Fit on the train rows; with ``with_history`` both splits are scored after every epoch."""
     triples = p.triples()
     train = triples.where(F.col("split") == "train")
-    return NeuralMFEstimator(params).fit(train, p.customers, p.products, evaluation=triples)
+    return NeuralMFEstimator(params).fit(train, p.customers, p.products,
+                                         evaluation=triples if with_history else None)
 
 
 def _history(spark: SparkSession, history) -> DataFrame:
@@ -43,7 +45,7 @@ def _test_predictions(model, p: prepare.PreparedRatings) -> DataFrame:
 def fit_neural_mf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-row predictions of the model fitted with the estimator defaults."""
     p = _prepared(spark, tables_dir)
-    result = _fit(p, TrainParams())
+    result = _fit(p, TrainParams(), with_history=False)
     return _test_predictions(result.model, p)
 
 
@@ -94,7 +96,7 @@ def compare_models_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _prepared(spark, tables_dir)
     triples = p.triples()
     test = triples.where(F.col("split") == "test")
-    neural = materialize(_test_predictions(_fit(p, TrainParams()).model, p)
+    neural = materialize(_test_predictions(_fit(p, TrainParams(), with_history=False).model, p)
                          .withColumnRenamed("prediction", "neural"))
     linear = predict_linear(fit_als(triples.where(F.col("split") == "train")), test) \
         .select("seq", F.col("prediction").alias("linear"))
