@@ -11,11 +11,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from revrec.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from revrec.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="revrec-tests-")
     session = build_session("local[*]", shuffle_partitions=8,
                             checkpoint_dir=os.path.join(scratch, "checkpoints"))
