@@ -57,3 +57,36 @@ def test_linear_baseline_beats_mean(spark, planted):
     scored = predict_linear(model, triples.where("split = 'test'")).where(F.col("prediction").isNotNull())
     mse = scored.agg(F.avg((F.col("prediction") - F.col("star_rating")) ** 2)).first()[0]
     assert mse < _mean_mse(triples)
+
+
+def test_one_block_full_batch_equals_momentum_steps(spark, planted):
+    from revrec.model.init import init_factors
+    from revrec.model.math import backward
+
+    triples, customers, products = planted
+    train = triples.where("split = 'train'")
+    params = TrainParams(num_emb=4, lr=0.05, momentum=0.9, epochs=2, dropout_p=0.0,
+                         batch_size=10_000, magnitude=1.0, num_blocks=1, seed=5)
+    result = NeuralMFEstimator(params).fit(train, customers, products)
+    p0, q0, dense = init_factors(spark, 60, 40, 4, 1.0, 5)
+    P = np.stack([r["vec"] for r in sorted(p0.collect(), key=lambda r: r["idx"])])
+    Q = np.stack([r["vec"] for r in sorted(q0.collect(), key=lambda r: r["idx"])])
+    theta = [P, Q, dense.wu.copy(), dense.bu.copy(), dense.wi.copy(), dense.bi.copy()]
+    vel = [np.zeros_like(t) for t in theta]
+    rows = train.collect()
+    u = np.array([r["user"] for r in rows])
+    i = np.array([r["item"] for r in rows])
+    y = np.array([r["star_rating"] for r in rows])
+    for _ in range(2):
+        g = backward(theta[0][u], theta[1][i], y, *theta[2:], scale=1.0 / len(y))
+        gp, gq = np.zeros_like(P), np.zeros_like(Q)
+        np.add.at(gp, u, g.p_rows)
+        np.add.at(gq, i, g.q_rows)
+        for t, v, grad in zip(theta, vel, [gp, gq, g.wu, g.bu, g.wi, g.bi]):
+            v *= 0.9
+            v -= 0.05 * grad
+            t += v
+    got_p = np.stack([r["vec"] for r in sorted(result.model.user_factors.collect(), key=lambda r: r["idx"])])
+    np.testing.assert_allclose(got_p, theta[0], atol=1e-9)
+    np.testing.assert_allclose(result.model.dense.wu, theta[2], atol=1e-9)
+    np.testing.assert_allclose(result.model.dense.bi, theta[5], atol=1e-9)
