@@ -23,9 +23,9 @@ from revrec.llm.documents import map_texts
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MOST_KEPT = 600_000  # words held by one worker process; then it starts afresh
+MOST_KEPT = 400_000  # words held by one worker process; then it starts afresh
 LONG_WORD = 256  # bytes from which equal pairs are contracted together
-WORDS_AT_ONCE = 100_000
+WORDS_AT_ONCE = 25_000
 
 # One pair a word and step. `best` packs rank and position, so its minimum is the leftmost.
 CONTRACT_SQL = """
@@ -94,7 +94,7 @@ class WordCoder:
                   for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
         unsettled = {part for first, second, rank in merges for part in (first, second) if rank < part}
         first, second, merged = (pa.array(column, pa.int32()) for column in zip(*merges))
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
         self.load("merges", pa.table({"first": first, "second": second, "merged": merged,
                                       "settled": [rank not in unsettled for _, _, rank in merges]}))
         self.load("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()),

@@ -26,7 +26,7 @@ ARROW_TYPES = {
 }
 
 # Text handled at once inside a task; a longer single text is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
