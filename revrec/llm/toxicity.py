@@ -86,8 +86,8 @@ def fit(rows: list[list[str]], labels: np.ndarray, words: list[str], swap_penalt
     momentum = np.zeros(len(words) + 1)
     for step in range(steps):  # gradient steps scaled by a bound on each weight's curvature
         ahead = np.append(weights, bias) + step / (step + 3) * momentum
-        off = 1 / (1 + np.exp(-(data @ ahead[:-1] + ahead[-1]))) - labels
-        slope = data.T @ off + 2 * swap_penalty * (pull @ ahead[:-1]) + penalty * ahead[:-1]
+        off = 1 / (1 + np.exp(-(data @ ahead[:-1].astype(np.float32) + ahead[-1]))) - labels
+        slope = off.astype(np.float32) @ data + 2 * swap_penalty * (pull @ ahead[:-1]) + penalty * ahead[:-1]
         new = np.append(ahead[:-1] - slope / diagonal, ahead[-1] - off.sum() / curvature)
         momentum = new - np.append(weights, bias)
         weights, bias = new[:-1], new[-1]
