@@ -23,25 +23,28 @@ from revrec.llm.documents import map_texts
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MOST_KEPT = 400_000  # words held by one worker process; then it starts afresh
+MOST_KEPT = 800_000  # words held by one worker process; then it starts afresh
 LONG_WORD = 256  # bytes from which equal pairs are contracted together
 WORDS_AT_ONCE = 25_000
 
-# One pair a word and step. `best` packs rank and position, so its minimum is the leftmost.
+# One pair a word and step. `key` packs word and position, and the minimum of rank and key
+# is a word's leftmost pair of lowest rank.
 CONTRACT_SQL = """
 WITH RECURSIVE parts AS (
-  SELECT word, pos, token, false AS done FROM symbols
+  SELECT word << 8 | pos AS key, token, false AS done FROM symbols
   UNION ALL
-  SELECT word, pos, CASE WHEN pos = best & 4294967295 THEN merged ELSE token END, best IS NULL
-  FROM (
-    SELECT *, min(merged::BIGINT << 32 | pos) OVER (PARTITION BY word) AS best
-    FROM (
-      SELECT word, pos, token, before, merged
-      FROM (SELECT *, lead(token) OVER w AS following, lag(pos) OVER w AS before
-            FROM parts WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY pos))
-      LEFT JOIN merges ON token = first AND following = second))
-  WHERE best IS NULL OR before IS DISTINCT FROM best & 4294967295)
-SELECT word, pos, token FROM parts WHERE done
+  (WITH pairs AS MATERIALIZED (
+     SELECT key, token, before, merged
+     FROM (SELECT key, token, lead(token) OVER w AS following, lead(key) OVER w AS after, lag(key) OVER w AS before
+           FROM parts WHERE NOT done WINDOW w AS (ORDER BY key))
+     LEFT JOIN merges ON token = first AND following = second AND after >> 8 = key >> 8),
+   lowest AS (
+     SELECT key >> 8 AS word, min(merged::BIGINT << 32 | key) & 4294967295 AS spot
+     FROM pairs WHERE merged IS NOT NULL GROUP BY ALL)
+   SELECT key, CASE WHEN key = spot THEN merged ELSE token END, spot IS NULL
+   FROM pairs LEFT JOIN lowest ON key >> 8 = word
+   WHERE spot IS NULL OR before IS DISTINCT FROM spot))
+SELECT key >> 8 AS word, key & 255 AS pos, token FROM parts WHERE done
 """
 
 # The same for long words: all equal pairs of lowest rank in one step, if their result
@@ -116,22 +119,22 @@ class WordCoder:
                 self.contract(new, coded, [i], CONTRACT_LONG_SQL)
 
     def contract(self, new: list[str], coded: list[bytes], chosen: list[int], query: str) -> None:
-        words, places, tokens = [], [], []
-        for i in chosen:  # a word that is itself a token stays whole
-            rank = self.ranks.get(coded[i])
-            part = self.byte_tokens[np.frombuffer(coded[i], np.uint8)] if rank is None else [rank]
-            words.append(np.full(len(part), i, np.int32))
-            places.append(np.arange(len(part), dtype=np.int32))
-            tokens.append(np.asarray(part, np.int32))
-        self.load("symbols", pa.table({"word": np.concatenate(words), "pos": np.concatenate(places),
-                                       "token": np.concatenate(tokens)}))
+        ranks = [self.ranks.get(coded[i], -1) for i in chosen]  # a word that is itself a token stays whole
+        lengths = np.array([len(coded[i]) if rank < 0 else 1 for i, rank in zip(chosen, ranks)])
+        data = np.frombuffer(b"".join([coded[i] if rank < 0 else b" " for i, rank in zip(chosen, ranks)]), np.uint8)
+        starts, ranks = np.cumsum(lengths) - lengths, np.array(ranks, dtype=np.int32)
+        tokens = self.byte_tokens[data]
+        tokens[starts[ranks >= 0]] = ranks[ranks >= 0]
+        places = np.arange(len(data)) - np.repeat(starts, lengths)
+        words = np.repeat(np.arange(len(chosen), dtype=np.int32), lengths)
+        self.load("symbols", pa.table({"word": words, "pos": places.astype(np.int32), "token": tokens}))
         self.database.execute(f"CREATE OR REPLACE TEMP TABLE contracted AS {query}")
         rows = self.database.sql(DECODE_SQL).to_arrow_table().combine_chunks()
         ids = rows["ids"].combine_chunks()
         flat = ids.values.to_numpy().astype("<u4")
         ends = ids.offsets.to_numpy()
-        for k, (i, decoded) in enumerate(zip(rows["word"].to_pylist(), rows["decoded"].to_pylist())):
-            self.words[new[i]] = (flat[ends[k]:ends[k + 1]].tobytes(), bytes.fromhex(decoded))
+        for k, (word, decoded) in enumerate(zip(rows["word"].to_pylist(), rows["decoded"].to_pylist())):
+            self.words[new[chosen[word]]] = (flat[ends[k]:ends[k + 1]].tobytes(), bytes.fromhex(decoded))
 
     def encode(self, split_texts: list[list[str]]) -> list[tuple[bytes, bytes]]:
         """Ids (as bytes) and decoded bytes of texts given as their words."""
