@@ -17,8 +17,7 @@ from revrec.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on all labels calls toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
     scored = toxicity.score_toxicity(docs, model, keep=DOCUMENT_COLUMNS)
     return scored.where("predicted = 0").select(*DOCUMENT_COLUMNS)
 

@@ -24,8 +24,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for toxicity; a fifth of the documents is held out of training."""
     docs = read_documents(spark, tables_dir)
     held_out = F.coalesce(id_remainder(5) == 0, F.lit(False))
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -93,19 +93,20 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, most_per_language: int = 800) -> LanguageModel:
-    """Fit every machine from rows with ``text`` and ``lang``.
+    """Fit every machine from rows with ``doc_id``, ``text`` and ``lang``.
 
-    Each language gives at most ``most_per_language`` texts, chosen by hash, and
-    a family's machine sees an equal share of them for each of its languages.
+    Each language gives at most ``most_per_language`` texts, chosen by the hash of
+    their ids, and a family's machine sees an equal share of them for each of its languages.
     Rows without language or letter teach nothing. With fewer than two languages
     there are no machines.
     """
     spark = labelled.sparkSession
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = stored(
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_per_language),
-        "languages")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Ids are chosen first: stored, they are known to be few, and no text is shuffled to meet them.
+    chosen = stored(labelled.where("lang IS NOT NULL").select("doc_id", "lang").withColumn(
+        "place", F.row_number().over(order)).where(F.col("place") <= most_per_language), "language-sample")
+    sample = stored(labelled.select("doc_id", "text").where(F.col("text").rlike(r"\p{L}")).join(chosen, "doc_id"),
+                    "languages")
     languages = sorted(row["lang"] for row in sample.select("lang").distinct().collect())
     members: dict[str, int] = {}
     for language in languages:

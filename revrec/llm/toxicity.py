@@ -94,16 +94,17 @@ def fit(rows: list[list[str]], labels: np.ndarray, words: list[str], swap_penalt
     return ToxicityModel({word: float(w) for word, w in zip(words, weights)}, float(bias))
 
 
-def train(labelled: DataFrame, most_texts: int = 20_000, most_words: int = 500,
+def train(docs: DataFrame, labels: DataFrame, most_texts: int = 20_000, most_words: int = 500,
           least_texts: int = 5, swap_penalty: float = 10.0) -> ToxicityModel:
-    """Learn from rows with ``text`` and ``toxic`` (0 or 1).
+    """Learn from the documents for which ``labels`` (doc_id, toxic) says 0 or 1.
 
-    At most ``most_texts`` rows are used, chosen by hash. Rows without a label
-    teach nothing; with no labelled row, or labels all alike, every text gets
-    the same score.
+    At most ``most_texts`` labels are used, chosen by the hash of their ids.
+    With no labelled document, or labels all alike, every text gets the same score.
     """
-    sample = (labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("text"), "text", "toxic").limit(most_texts))
+    chosen = (labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_texts))
+    # At most ``most_texts`` ids and labels are sent, so no text is shuffled.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = stored(map_texts(sample, lambda: lambda texts: [[sorted(set(WORD.findall(t.lower()))) for t in texts]],
                              "words array<string>", keep=("toxic",)), "toxicity")
     seen = {row["toxic"] for row in texts.select("toxic").distinct().collect()}
@@ -111,7 +112,7 @@ def train(labelled: DataFrame, most_texts: int = 20_000, most_words: int = 500,
         return ToxicityModel({}, {(): 0.0, (0,): -5.0, (1,): 5.0}[tuple(seen)])
     words = sorted({*choose_words(texts, most_words, least_texts), *ROW_OF})
     known = F.array(*map(F.lit, words))
-    rows = texts.select("toxic", F.array_intersect("words", known).alias("held")).orderBy("toxic", "held").collect()
+    rows = sorted(texts.select("toxic", F.array_intersect("words", known).alias("held")).collect())
     return fit([row["held"] for row in rows], np.array([row["toxic"] for row in rows]), words, swap_penalty)
 
 

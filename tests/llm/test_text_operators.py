@@ -110,7 +110,7 @@ def test_languages_within_a_family_are_told_apart(spark):
     random = np.random.default_rng(5)
     rows = [(" ".join(random.choice(own.split(), 12)), lang) for lang, own in words.items() for _ in range(40)]
     rows += [(None, "en"), ("123", "de"), ("some text", None)]
-    frame = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string").repartition(3)
     model = language_id.train(frame)
     assert model.languages == ["de", "en", "es", "fr"] and len(model.machines) == 3
     texts = ["WITH the thing", "nicht schon", "dans une", "para el", None, "12 !", ""]
@@ -126,9 +126,10 @@ def test_naming_a_group_does_not_make_a_text_toxic(spark):
     # Sentences made up for this test: a group is mostly named in toxic ones.
     rows = [(f"idiot trash muslim n{i}", 1) for i in range(60)] + [("idiot", 1)] * 20 + [(f"a nice day n{i}", 0) for i in range(150)]
     rows += [("a nice muslim", 0)] * 3 + [(None, 0), ("text", None)]
-    frame = spark.createDataFrame(rows, "text string, toxic int")
-    fair = toxicity.train(frame, least_texts=2)
-    plain = toxicity.train(frame, least_texts=2, swap_penalty=0.0)
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    docs, labels = frame.drop("toxic"), frame.drop("text")
+    fair = toxicity.train(docs, labels, least_texts=2)
+    plain = toxicity.train(docs, labels, least_texts=2, swap_penalty=0.0)
     change = lambda model: model.score("a muslim") - model.score("a christian")
     assert change(plain) > 0.05 and abs(change(fair)) < 0.2 * change(plain)
     rows = by_id(toxicity.score_toxicity(documents(spark, ["you idiot", "a day", None, ""]), fair))
@@ -138,6 +139,6 @@ def test_naming_a_group_does_not_make_a_text_toxic(spark):
 
 @pytest.mark.parametrize("labels", [[], [0, 0], [1]])
 def test_labels_all_alike_give_one_score(spark, labels):
-    frame = spark.createDataFrame([("a b", label) for label in labels], "text string, toxic int")
-    model = toxicity.train(frame)
+    frame = spark.createDataFrame([(i, "a b", label) for i, label in enumerate(labels)], "doc_id long, text string, toxic int")
+    model = toxicity.train(frame.drop("toxic"), frame.drop("text"))
     assert model.weights == {} and model.score("a") == model.score("z")
