@@ -18,7 +18,8 @@ PAYLOAD_SCHEMA = "customer_id array<bigint>, product_id array<string>"
 # commas to remain: each pattern then matches one short element at a time, so
 # long lists never drive the regex engine into deep recursion.
 _INT_ELEMENT = r"-?[0-9]+"
-_STRING_ELEMENT = r'"(?:[^"\\]|\\.)*"'
+# Possessive, so that a long id needs no backtracking stack.
+_STRING_ELEMENT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _ONLY_COMMAS = r"^\[,*\]$"
 
 
@@ -33,8 +34,11 @@ def parse_payload(payload: Column) -> Column:
     A list of length 1 is repeated to the other list's length; other unequal
     lengths make the request malformed.
     """
-    typed = F.from_json(payload, PAYLOAD_SCHEMA)
-    raw = F.from_json(payload, "map<string,string>")
+    # As the only element of a list, the object can't be followed by anything else.
+    listed, strict = F.concat(F.lit("["), payload, F.lit("]")), {"allowSingleQuotes": "false"}
+    objects = F.from_json(listed, f"array<struct<{PAYLOAD_SCHEMA.replace(' array', ':array')}>>", strict)
+    typed = F.when(F.size(objects) == 1, F.get(objects, 0))
+    raw = F.get(F.from_json(listed, "array<map<string,string>>", strict), 0)
     customers, products = typed["customer_id"], typed["product_id"]
     well_formed = (_only(raw["customer_id"], _INT_ELEMENT) & _only(raw["product_id"], _STRING_ELEMENT)
                    & customers.isNotNull() & products.isNotNull())

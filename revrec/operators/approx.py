@@ -20,12 +20,14 @@ from revrec.session import ship_package
 
 
 def _prune(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries step: subtract the (counters+1)-th largest count, keep positives."""
+    """Misra-Gries step: subtract the (counters+1)-th largest count, keep the largest.
+
+    Keys that tie at the cut may stay with estimate 0, so even counts still give keys.
+    """
     if len(counts) <= counters:
         return counts
     cut = counts.nlargest(counters + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+    return (counts - cut).clip(lower=0).nlargest(counters)
 
 
 def _summaries(key: str, counters: int):

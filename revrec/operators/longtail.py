@@ -1,9 +1,10 @@
 """The long-tail filter: drop reviews of rare customers and rare products.
 
 Both counts come from the unfiltered input in one pass; counts are not redone
-after filtering, so this is not a k-core. The frequent keys are applied with
-left-semi joins: adaptive execution broadcasts a key table that turns out
-small at runtime and otherwise splits a hot product's partition (skew join).
+after filtering, so this is not a k-core. The frequent keys are stored and then
+applied with left-semi joins: adaptive execution broadcasts a key table that
+turns out small at runtime and otherwise splits a hot product's partition, which
+it can't do when a join reads keys straight from their aggregation.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revrec.operators.profile import key_counts, project_ratings
+from revrec.session import materialize
 
 
 def frequent_keys(reviews: DataFrame, key: str, min_count: int) -> DataFrame:
@@ -32,8 +34,8 @@ def frequent_keys_table(reviews: DataFrame, min_customer: int = 5, min_product:
 def filter_long_tail(reviews: DataFrame, min_customer: int = 5, min_product: int = 10) -> DataFrame:
     """Rows whose customer and product are both frequent in the unfiltered input."""
     ratings = project_ratings(reviews)
-    customers = frequent_keys(ratings, "customer_id", min_customer).select("customer_id")
-    products = frequent_keys(ratings, "product_id", min_product).select("product_id")
+    customers = materialize(frequent_keys(ratings, "customer_id", min_customer).select("customer_id"))
+    products = materialize(frequent_keys(ratings, "product_id", min_product).select("product_id"))
     return (ratings
             .join(customers, "customer_id", "left_semi")
             .join(products, "product_id", "left_semi")

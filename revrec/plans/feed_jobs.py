@@ -10,6 +10,7 @@ from revrec.operators import profile
 from revrec.session import job_folder
 from revrec.sources import review_text, tables
 from revrec.sources.stats_table import StatsTable
+from revrec.sources.versions import read_if_present
 
 STAGED_COLUMNS = ["file_name", "line_no", "seq", "marketplace", "customer_id", "review_id",
                   "product_id", "product_parent", "product_title", "product_category",
@@ -131,11 +132,13 @@ def stage_lines(lines: DataFrame, review_table: str, quarantine: str, counts: st
 
 
 def stage_review_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage the landed delivery after the existing reviews (new seq values follow theirs)."""
+    """Stage the landed delivery; new seq values follow those of all reviews and staged rows."""
     out = out_dir or job_folder(spark, "stage_review_feed")
-    start = tables.reviews(spark, tables_dir).agg(F.max("seq")).first()[0]
+    staged = read_if_present(spark, f"{out}/reviews")
+    known = [tables.reviews(spark, tables_dir), *([] if staged is None else [staged])]
+    last = max((table.agg(F.coalesce(F.max("seq"), F.lit(-1))).first()[0] for table in known))
     stage_lines(_lines(spark, tables_dir), f"{out}/reviews", f"{out}/quarantine",
-                f"{out}/line_counts", (start or -1) + 1)
+                f"{out}/line_counts", last + 1)
     return spark.read.parquet(f"{out}/reviews").select(*STAGED_COLUMNS)
 
 

@@ -69,7 +69,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails loudly when none is set."""
+    """The cluster's shared checkpoint folder, or a folder in its warehouse when none is set."""
     root = spark.sparkContext.getCheckpointDir()
     if root is None:
         conf_dir = spark.conf.get("spark.checkpoint.dir", None)
@@ -77,13 +77,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(conf_dir)
             root = spark.sparkContext.getCheckpointDir()
     if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "No checkpoint folder is set: configure spark.checkpoint.dir with a "
-                "folder every executor can reach")
-        # A local session without the setting (tests, notebooks): every task runs
-        # on this machine, so a private scratch folder is shared by all of them.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revrec-checkpoints-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/checkpoints")
         root = spark.sparkContext.getCheckpointDir()
     return root
 

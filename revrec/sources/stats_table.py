@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revrec.sources import review_text
+from revrec.sources.versions import Versions
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
 _APPLIED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType(), False)])
 
 
@@ -30,20 +30,13 @@ def _sums(rows: DataFrame) -> DataFrame:
 class StatsTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _version(self) -> int | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/_commits") \
-                .agg(F.max("version")).first()[0]
-        except Exception:  # no commit yet
-            return None
+        self.versions = Versions(spark, path)
 
     def _commit(self, version: int, stats: DataFrame, applied: DataFrame) -> None:
-        stats.write.parquet(f"{self.path}/v{version}/stats")
-        applied.write.parquet(f"{self.path}/v{version}/applied")
-        self.spark.createDataFrame([(version,)], _COMMIT_SCHEMA) \
-            .write.mode("append").parquet(f"{self.path}/_commits")
+        folder = self.versions.new_folder(version)
+        stats.write.parquet(f"{folder}/stats")
+        applied.write.parquet(f"{folder}/applied")
+        self.versions.commit(version, folder)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from typed review rows (product_id, star_rating)."""
@@ -51,10 +44,10 @@ class StatsTable:
         self._commit(0, stats, self.spark.createDataFrame([], _APPLIED_SCHEMA))
 
     def stats(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/v{self._version()}/stats")
+        return self.spark.read.parquet(f"{self.versions.latest()[1]}/stats")
 
     def applied(self) -> DataFrame:
-        return self.spark.read.schema(_APPLIED_SCHEMA).parquet(f"{self.path}/v{self._version()}/applied")
+        return self.spark.read.schema(_APPLIED_SCHEMA).parquet(f"{self.versions.latest()[1]}/applied")
 
     def current(self) -> DataFrame:
         """(product_id, average_rating, review_count, new_rows, rating_sum, rating_count)."""
@@ -66,7 +59,7 @@ class StatsTable:
 
         Files already applied are skipped; returns False when nothing was new.
         """
-        version = self._version()
+        version, _ = self.versions.latest()
         applied = self.applied()
         fresh = lines.join(applied, "file_name", "left_anti")
         new_files = fresh.select("file_name").distinct()

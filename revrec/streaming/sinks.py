@@ -10,24 +10,25 @@ committed batch: every input row is reflected exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+from revrec.sources.versions import Versions
 
 
 def parquet_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` (matching ``glob``) as a stream.
+    """Parquet files in ``folder`` whose path matches ``glob`` as a stream.
 
-    The schema is taken from the files already there, so the stream reads
-    with a fixed schema rather than inferring one per batch.
+    A match may be a file or a folder of part files. The schema is taken from
+    the files already there, so the stream reads with a fixed schema rather
+    than inferring one per batch.
     """
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    # The pattern must hold a wildcard: the stream source lists single files only then.
+    path = f"{folder.rstrip('/')}/{glob if '*' in glob else '{' + glob + '}'}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -50,28 +51,17 @@ class VersionedTable:
     batch ``b``'s changed keys. Readers take the highest committed version."""
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark, self.root, self.keys = spark, root.rstrip("/"), keys
-
-    def latest(self, below: int | None = None) -> int | None:
-        try:
-            commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:  # nothing committed yet
-            return None
-        if below is not None:
-            commits = commits.where(F.col("version") < below)
-        return commits.agg(F.max("version")).first()[0]
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v{version}")
+        self.spark, self.keys, self.versions = spark, keys, Versions(spark, root)
+
+    def read(self, below: int | None = None) -> DataFrame | None:
+        """The newest committed table (before version ``below``), or None."""
+        newest = self.versions.latest(below)
+        return self.spark.read.parquet(newest[1]) if newest else None
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        previous = self.latest(below=batch_id)
-        base = self.read(previous) if previous is not None else None
+        base = self.read(below=batch_id)
         merged = changed if base is None else \
             base.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v{batch_id}")
-        self.spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA) \
-            .write.mode("append").parquet(f"{self.root}/_commits")
+        folder = self.versions.new_folder(batch_id)
+        merged.write.parquet(folder)
+        self.versions.commit(batch_id, folder)
