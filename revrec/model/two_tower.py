@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from revrec.functions.vectors import affine_relu, dot
 from revrec.session import ship_package
 
+_USERS_AT_ONCE = 256  # rows of the score matrix held at once in a ranking task
+
 
 @dataclass
 class DenseLayers:
@@ -136,12 +138,12 @@ class TwoTowerModel:
         """
         ship_package(users.sparkSession)
         wanted = users.select("user").where(F.col("user").isNotNull()).distinct()
-        user_vecs = self.user_towers().join(wanted, F.col("idx") == F.col("user"), "left_semi") \
-            .select(F.col("idx").alias("user"), F.col("vec"))
+        factors = self.user_factors.join(wanted, F.col("idx") == F.col("user"), "left_semi")
+        user_vecs = affine_relu(factors, self.dense.wu, self.dense.bu).withColumnRenamed("idx", "user")
         item_vecs = self.item_towers().join(self.products, F.col("idx") == F.col("item")) \
             .select("item", "product_id", "vec")
-        n_users = max(1, user_vecs.count())
-        n_items = max(1, item_vecs.count())
+        n_users = max(1, factors.count())
+        n_items = max(1, self.max_items)
         user_cells = math.ceil(n_users / users_per_cell)
         item_cells = math.ceil(n_items / items_per_cell)
         left = (user_vecs.withColumn("ub", F.pmod(F.xxhash64("user"), F.lit(user_cells)).cast("int"))
@@ -164,16 +166,17 @@ def _cell_top_k(k: int):
         right = right.sort_values("product_id", kind="stable").reset_index(drop=True)
         a = np.stack(left["vec"].to_numpy())
         b = np.stack(right["vec"].to_numpy())
-        scores = a @ b.T
-        keep = min(k, scores.shape[1])
-        kth = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
+        keep = min(k, len(b))
         users, items, preds = [], [], []
-        for row, threshold in enumerate(kth):
-            cand = np.nonzero(scores[row] >= threshold)[0]  # product_id order
-            best = cand[np.argsort(-scores[row, cand], kind="stable")][:keep]
-            users.append(np.full(len(best), left["user"].iat[row]))
-            items.append(best)
-            preds.append(scores[row, best])
+        for begin in range(0, len(a), _USERS_AT_ONCE):
+            scores = a[begin:begin + _USERS_AT_ONCE] @ b.T
+            kth = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
+            for row, threshold in enumerate(kth):
+                cand = np.nonzero(scores[row] >= threshold)[0]  # product_id order
+                best = cand[np.argsort(-scores[row, cand], kind="stable")][:keep]
+                users.append(np.full(len(best), left["user"].iat[begin + row]))
+                items.append(best)
+                preds.append(scores[row, best])
         chosen = np.concatenate(items)
         return pd.DataFrame({"user": np.concatenate(users).astype("int32"),
                              "item": right["item"].to_numpy()[chosen].astype("int32"),

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revrec.model.linear import fit_linear_mf as fit_als, predict_linear
 from revrec.model.train import NeuralMFEstimator, TrainParams
-from revrec.operators import prepare
-from revrec.plans import serve
+from revrec.model.evaluate import split_mse_table
+from revrec.operators import indexing, prepare
+from revrec.plans import recommend, serve
 from revrec.session import job_folder, materialize
 from revrec.sources import model_store, tables
 
 # Settings of the submitted training job; the estimator defaults are TrainParams().
 SUBMITTED_JOB = TrainParams(num_emb=512, lr=0.01, momentum=0.9, wd=0.0, epochs=15)
+# Smaller starting weights, with which the model learns on small tables too.
+TUNED_JOB = TrainParams(num_emb=512, lr=0.01, epochs=15, magnitude=3.0, batch_size=256)
 
 _HISTORY_SCHEMA = T.StructType([T.StructField("epoch", T.IntegerType()),
                                 T.StructField("train_mse", T.DoubleType()),
@@ -42,15 +47,30 @@ def _test_predictions(model, p: prepare.PreparedRatings) -> DataFrame:
     return model.score_indexed(test).select("seq", "prediction")
 
 
-def fit_neural_mf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test-row predictions of the model fitted with the estimator defaults."""
+def _record_run(spark: SparkSession, result, p: prepare.PreparedRatings, params: TrainParams, folder: str) -> None:
+    """Write a run's settings and its training errors before and after as one JSON row."""
+    train = p.triples().where(F.col("split") == "train")
+    errors = [split_mse_table(model.score_indexed(train)).get("train") for model in (result.start, result.model)]
+    settings = [F.lit(value).alias(name) for name, value in asdict(params).items()]
+    (spark.range(1).select(*settings, F.lit(result.num_blocks).alias("cells"),
+                           F.lit(errors[0]).cast("double").alias("start_train_mse"),
+                           F.lit(errors[1]).cast("double").alias("train_mse"))
+     .coalesce(1).write.json(folder))
+
+
+def fit_neural_mf(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test-row predictions of the model fitted with the estimator defaults.
+
+    Settings and training errors are written to ``<out_dir>/run``.
+    """
     p = _prepared(spark, tables_dir)
     result = _fit(p, TrainParams(), with_history=False)
+    _record_run(spark, result, p, TrainParams(), f"{out_dir or job_folder(spark, 'fit_neural_mf')}/run")
     return _test_predictions(result.model, p)
 
 
-def fit_neural_mf_stratified(spark: SparkSession, tables_dir: str, blocks: int = 4) -> DataFrame:
-    """Train and test error per epoch when the defaults run on ``blocks`` x ``blocks`` cells."""
+def fit_neural_mf_stratified(spark: SparkSession, tables_dir: str, blocks: int = 8) -> DataFrame:
+    """Train and test error per epoch when the defaults run on ``blocks`` cells in parallel."""
     p = _prepared(spark, tables_dir)
     result = _fit(p, TrainParams(num_blocks=blocks))
     return _history(spark, result.history).withColumn("blocks", F.lit(result.num_blocks))
@@ -61,16 +81,39 @@ def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _history(spark, _fit(p, TrainParams()).history)
 
 
-def train_recommender(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train with the submitted job's settings, save the model folder, return the history."""
-    out = out_dir or job_folder(spark, "train_recommender")
+def _train_and_save(spark: SparkSession, tables_dir: str, params: TrainParams, out: str) -> DataFrame:
+    """Write the model, the prepared ratings and a record of the run below ``out``; return the history."""
     p = _prepared(spark, tables_dir)
-    result = _fit(p, SUBMITTED_JOB)
+    result = _fit(p, params)
     model_store.save_model(result.model, f"{out}/model")
     p.rows.write.partitionBy("split").parquet(f"{out}/ratings")
+    _record_run(spark, result, p, params, f"{out}/run")
     return _history(spark, result.history)
 
 
+def train_recommender(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train with the submitted job's settings, save the model folder, return the history."""
+    return _train_and_save(spark, tables_dir, SUBMITTED_JOB, out_dir or job_folder(spark, "train_recommender"))
+
+
+def train_recommender_tuned(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As train_recommender, with settings under which the model beats the mean rating."""
+    return _train_and_save(spark, tables_dir, TUNED_JOB, out_dir or job_folder(spark, "train_recommender_tuned"))
+
+
+def recommend_for_targets_trained(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The ten products that a saved model rates highest for each requested customer.
+
+    ``run_dir`` is the folder of a finished training run; without it one is trained first.
+    """
+    if run_dir is None:
+        run_dir = job_folder(spark, "recommend_for_targets_trained")
+        train_recommender_tuned(spark, tables_dir, run_dir)
+    titles = indexing.product_titles(spark.read.parquet(f"{run_dir}/ratings"))
+    return recommend.recommend_for_targets(model_store.load_model(spark, f"{run_dir}/model"),
+                                           tables.rec_targets(spark, tables_dir), titles, 10)
+
+
 def evaluate_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                          ratings_dir: str | None = None) -> DataFrame:
     """Score the test split through raw ids with a model loaded from its folder alone."""

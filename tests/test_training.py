@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revrec.model.train import NeuralMFEstimator, TrainParams
+from revrec.model.train import NeuralMFEstimator, TrainParams, cut_into_cells
 from revrec.model.linear import fit_linear_mf, predict_linear
 
 
@@ -38,7 +38,7 @@ def test_training_lowers_error(spark, planted, blocks):
     params = TrainParams(num_emb=8, lr=0.05, momentum=0.9, epochs=6, dropout_p=0.0,
                          batch_size=64, magnitude=1.0, num_blocks=blocks)
     result = NeuralMFEstimator(params).fit(triples.where("split = 'train'"), customers, products, triples)
-    assert result.num_blocks == blocks and len(result.history) == 6
+    assert result.num_blocks == blocks and result.start is not result.model and len(result.history) == 6
     assert all(np.isfinite([h[1] for h in result.history]))
     assert result.history[-1][1] < result.history[0][1]
     assert result.history[-1][2] < _mean_mse(triples)
@@ -90,3 +90,26 @@ def test_one_block_full_batch_equals_momentum_steps(spark, planted):
     np.testing.assert_allclose(got_p, theta[0], atol=1e-9)
     np.testing.assert_allclose(result.model.dense.wu, theta[2], atol=1e-9)
     np.testing.assert_allclose(result.model.dense.bi, theta[5], atol=1e-9)
+
+
+def test_hot_keys_are_spread_over_cells(spark):
+    """Half of all ratings are one customer's, half of all are of one product."""
+    rows = spark.range(8000).select(F.col("id").alias("seq"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).cast("int").alias("user"),
+                                    F.when(F.col("id") % 4 < 2, 0).otherwise(F.col("id")).cast("int").alias("item"),
+                                    F.lit(3.0).alias("star_rating"))
+    cells = cut_into_cells(rows, 8, 1000)
+    sizes = [row["count"] for row in cells.groupBy("cell").count().collect()]
+    assert sum(sizes) == 8000 and len(sizes) == 8 and max(sizes) < 1500
+    split = cells.groupBy("user").agg(F.count_distinct("cell").alias("cells")).where("cells > 1").collect()
+    assert [row["user"] for row in split] == [0]
+
+
+def test_rows_without_ratings_keep_their_start(spark, planted):
+    triples, customers, products = planted
+    params = TrainParams(num_emb=4, epochs=1, magnitude=1.0, num_blocks=2)
+    result = NeuralMFEstimator(params).fit(triples.where("user < 30"), customers, products)
+    before = {r["idx"]: r["vec"] for r in result.start.user_factors.collect()}
+    after = {r["idx"]: r["vec"] for r in result.model.user_factors.collect()}
+    assert before.keys() == after.keys() == set(range(60))
+    assert all(before[user] == after[user] for user in range(30, 60))
+    assert any(before[user] != after[user] for user in range(30))
