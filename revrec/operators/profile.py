@@ -85,6 +85,34 @@ def top_product_ratings(reviews: DataFrame, k: int = 50) -> DataFrame:
         .select("rank", "product_id", "average_rating", "review_count")
 
 
+def profile_history(history: DataFrame, delivery: DataFrame, k: int = 50) -> DataFrame:
+    """Ratings, and the ``k`` customers and products with most reviews, over both tables.
+
+    One row per section and rank; new_rows are those from the delivery.
+    """
+    columns = ["star_rating", "customer_id", "product_id"]
+    rows = history.select(*columns, F.lit(0).alias("is_new")).union(delivery.select(*columns, F.lit(1)))
+    null = F.lit(None).cast("double")
+
+    def counts(key: str, average=null) -> DataFrame:
+        return (rows.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.count("*").alias("review_count"), F.sum("is_new").alias("new_rows"),
+                     average.alias("average_rating")))
+
+    def section(name: str, key: str, ranked: DataFrame, share=null) -> DataFrame:
+        return ranked.select(F.lit(name).alias("section"), "rank", F.col(key).cast("string").alias("value"),
+                             "review_count", "new_rows", "average_rating", share.alias("share"))
+
+    # Windows over all ratings see one row per distinct rating value.
+    ratings = counts("star_rating").withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("review_count"), "star_rating")).cast("int"))
+    share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy(F.lit(0)))
+    customers = ranked_top(counts("customer_id"), k, [F.desc("review_count"), F.asc("customer_id")])
+    products = ranked_top(counts("product_id", F.avg("star_rating")), k, [F.desc("review_count"), F.asc("product_id")])
+    return (section("rating", "star_rating", ratings, share)
+            .union(section("customer", "customer_id", customers)).union(section("product", "product_id", products)))
+
+
 def preview(reviews: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` reviews in delivery order."""
     return ranked_top(reviews, n, [F.asc("seq")]) \

@@ -90,6 +90,27 @@ SELECT product_id, avg(star_rating) AS average_rating, count(*) AS review_count,
 FROM both_rows GROUP BY product_id
 """
 
+STAGE_THEN_PROFILE_SQL = "WITH " + _SPLIT_CTE + """,
+both_rows AS (
+  SELECT star_rating, customer_id, product_id, 0 AS is_new FROM reviews
+  UNION ALL SELECT star_rating, customer_id, product_id, 1 FROM kept),
+ranked AS (
+  SELECT 'rating' AS section, row_number() OVER (ORDER BY count(*) DESC, star_rating) AS rank,
+         CAST(star_rating AS VARCHAR) AS value, count(*) AS review_count, sum(is_new) AS new_rows,
+         CAST(NULL AS DOUBLE) AS average_rating, count(*) / sum(count(*)) OVER () AS share
+  FROM both_rows WHERE star_rating IS NOT NULL GROUP BY star_rating
+  UNION ALL
+  SELECT 'customer', row_number() OVER (ORDER BY count(*) DESC, customer_id),
+         CAST(customer_id AS VARCHAR), count(*), sum(is_new), NULL, NULL
+  FROM both_rows WHERE customer_id IS NOT NULL GROUP BY customer_id
+  UNION ALL
+  SELECT 'product', row_number() OVER (ORDER BY count(*) DESC, product_id),
+         product_id, count(*), sum(is_new), avg(star_rating), NULL
+  FROM both_rows WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT section, CAST(rank AS INTEGER) AS rank, value, review_count, new_rows, average_rating, share
+FROM ranked WHERE section = 'rating' OR rank <= 50
+"""
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.review_lines(spark, tables_dir)
@@ -142,6 +163,23 @@ def stage_review_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/reviews").select(*STAGED_COLUMNS)
 
 
+def stage_then_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage the landed delivery into ``out_dir``, then profile all reviews with it.
+
+    Files already staged there are left out, so a repeated delivery counts once.
+    """
+    out = out_dir or job_folder(spark, "stage_then_profile")
+    lines, staged = _lines(spark, tables_dir), read_if_present(spark, f"{out}/reviews")
+    if staged is not None:
+        files = staged.select(F.col("file_name").alias("known")).distinct()
+        lines = lines.join(files, F.col("file_name").eqNullSafe(F.col("known")), "left_anti")
+    history = tables.reviews(spark, tables_dir)
+    last = max(table.agg(F.coalesce(F.max("seq"), F.lit(-1))).first()[0]
+               for table in (history, staged) if table is not None)
+    stage_lines(lines, f"{out}/reviews", f"{out}/quarantine", f"{out}/line_counts", last + 1)
+    return profile.profile_history(history, spark.read.parquet(f"{out}/reviews"))
+
+
 def merge_feed_product_stats(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Build product statistics from the reviews, then upsert the landed delivery.

@@ -25,7 +25,7 @@ CASES = [
     (prepare_jobs, "mean_baseline_mse"), (prepare_jobs, "index_csv_round_trip"),
     (feed_jobs, "read_reviews"), (feed_jobs, "read_reviews_tolerant"),
     (feed_jobs, "bad_review_lines"), (feed_jobs, "read_review_dir"),
-    (feed_jobs, "merge_feed_product_stats"),
+    (feed_jobs, "merge_feed_product_stats"), (feed_jobs, "stage_then_profile"),
     (model_jobs, "candidate_pairs"), (model_jobs, "model_config"), (model_jobs, "pack_requests"),
 ]
 
@@ -47,3 +47,9 @@ def test_job_matches_sql(spark, request, module, name, which):
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[j.__name__ for j, _ in STREAM_CASES])
 def test_stream_final_state_matches_sql(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_delivery_staged_again_counts_once(spark, odd_dir, scratch_dir):
+    for _ in range(2):
+        df = feed_jobs.stage_then_profile(spark, odd_dir, scratch_dir)
+    assert_same_rows(df, odd_dir, feed_jobs.STAGE_THEN_PROFILE_SQL)
