@@ -1,12 +1,14 @@
 """Rating preparation: long-tail filter, dense numbering and one repeatable split.
 
-``prepare_ratings`` materialises its result once, so every later step (the
-training rows, the dictionaries, the evaluation) reuses the same split.
+``prepare_ratings`` stores the kept rows once, and the joined and split rows
+when they are first used, so every later step (the training rows, the
+dictionaries, the evaluation) reuses the same split.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +21,22 @@ from revrec.session import materialize
 
 @dataclass
 class PreparedRatings:
-    """Kept rows with their numbers and split, and both id dictionaries."""
+    """Kept rows with their numbers and split, and both id dictionaries.
 
-    rows: DataFrame        # seq, customer_id, product_id, star_rating, product_title, user, item, split
+    A job that needs only the dictionaries never joins or splits the rows.
+    """
+
+    kept: DataFrame        # seq, customer_id, product_id, star_rating, product_title
     customers: DataFrame   # customer_id, user, review_count
     products: DataFrame    # product_id, item, review_count
+    test_size: float
+    seed: int
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The kept rows with user, item and split."""
+        indexed = attach_indexes(self.kept, self.customers, self.products)
+        return split_train_test(indexed, self.test_size, self.seed)
 
     def triples(self) -> DataFrame:
         return rating_triples(self.rows)
@@ -32,11 +45,7 @@ class PreparedRatings:
 def prepare_ratings(reviews: DataFrame, min_customer: int = 5, min_product: int = 10,
                     test_size: float = 0.2, seed: int = 0) -> PreparedRatings:
     kept = materialize(filter_long_tail(reviews, min_customer, min_product))
-    customers = customer_index(kept)
-    products = product_index(kept)
-    indexed = attach_indexes(kept, customers, products)
-    rows = materialize(split_train_test(indexed, test_size, seed))
-    return PreparedRatings(rows=rows, customers=customers, products=products)
+    return PreparedRatings(kept, customer_index(kept), product_index(kept), test_size, seed)
 
 
 def rating_triples(rows: DataFrame) -> DataFrame:

@@ -119,7 +119,32 @@ def preview(reviews: DataFrame, n: int = 5) -> DataFrame:
         .select("rank", "seq", "customer_id", "product_id", "star_rating", "product_title")
 
 
+def nth_smallest(values: DataFrame, name: str, n: int) -> int | None:
+    """The ``n``-th smallest whole number in a column, or None if it holds fewer.
+
+    Each pass counts values in 4096 equal parts of the range that is still
+    possible, so only these counts reach the driver.
+    """
+    low, high, size = values.agg(F.min(name), F.max(name), F.count(name)).first()
+    if size < n:
+        return None
+    while low < high:
+        width = -(-(high - low + 1) // 4096)
+        parts = (values.where(F.col(name).between(low, high))
+                 .groupBy(F.expr(f"({name} - {low}L) div {width}L").alias("part")).count().collect())
+        for part, held in sorted(parts):
+            if held >= n:
+                break
+            n -= held
+        low, high = low + part * width, min(high, low + (part + 1) * width - 1)
+    return low
+
+
 def cap_rows(reviews: DataFrame, n: int = 999_999) -> DataFrame:
-    """The ``n`` reviews with the smallest ``seq``, whatever their content."""
-    return reviews.select("seq", "customer_id", "product_id", "star_rating") \
-        .orderBy("seq").limit(n)
+    """The ``n`` (at least one) reviews with the smallest ``seq``, whatever their content.
+
+    The cut is a filter on ``seq`` that reaches the scan; no rows are sorted or moved.
+    """
+    rows = reviews.select("seq", "customer_id", "product_id", "star_rating")
+    last = nth_smallest(rows, "seq", n)
+    return rows if last is None else rows.where(F.col("seq") <= last)

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from revrec.functions import requests as req
+from revrec.model.init import init_table
 from revrec.model.math import backward
 from revrec.model.two_tower import DenseLayers, TwoTowerModel
 from revrec.operators import approx, indexing, longtail, prepare, profile, split
-from revrec.plans import serve
+from revrec.plans import model_jobs, prepare_jobs, serve
 from revrec.schema import HEADER_LINE
 from revrec.sources import model_store, review_text
 
@@ -255,3 +256,38 @@ def test_prepare_ratings_splits_once(spark, small):
     first = {r["seq"]: r["split"] for r in prepared.rows.collect()}
     second = {r["seq"]: r["split"] for r in prepared.rows.collect()}
     assert first == second and sum(v == "test" for v in first.values()) == 2
+
+
+def test_only_the_first_reviews_are_kept(spark):
+    seqs = [-(1 << 40), -7, 0, 3, 4, 9_000, 9_001, 1 << 50]
+    reviews = spark.createDataFrame([(seq, None, None, None) for seq in reversed(seqs)],
+                                    "seq long, customer_id long, product_id string, star_rating int")
+    for n in range(1, len(seqs) + 2):
+        assert sorted(row["seq"] for row in profile.cap_rows(reviews, n).collect()) == seqs[:n]
+    assert profile.cap_rows(reviews.limit(0), 5).count() == 0
+
+
+def test_starting_weights_repeat_and_stay_in_range(spark):
+    first, again, other = ({(r["side"], r["row"]): r["vec"] for r in init_table(spark, 50, 30, 4, 60.0, seed).collect()}
+                           for seed in (0, 0, 1))
+    assert first == again and first != other and len(first) == 50 + 30 + 4 + 4
+    for side, rows in (("P", 50), ("Q", 30), ("Wu", 4), ("Wi", 4)):
+        values = np.abs([vec for (name, _), vec in first.items() if name == side])
+        bound = np.sqrt(120 / (rows + 4))
+        assert 0.5 * bound < values.max() <= bound
+
+
+def test_request_pairs_get_the_numbers_of_the_dictionaries(spark, sf_small):
+    users = as_dict(prepare_jobs.customer_index(spark, sf_small), "customer_id", "user")
+    items = as_dict(prepare_jobs.product_index(spark, sf_small), "product_id", "item")
+    pairs = model_jobs.encode_pairs(spark, sf_small).collect()
+    assert len(pairs) == model_jobs.unpack_requests(spark, sf_small).count()
+    assert all(r["user"] == users.get(r["customer_id"]) and r["item"] == items.get(r["product_id"]) for r in pairs)
+
+
+def test_estimated_shape_is_close(spark, sf_small):
+    exact = prepare_jobs.matrix_shape(spark, sf_small).first()
+    estimate = prepare_jobs.approx_matrix_shape(spark, sf_small).first()
+    assert estimate["ratings"] == exact["ratings"]
+    assert abs(estimate["users"] - exact["users"]) <= 0.03 * exact["users"] + 1
+    assert abs(estimate["items"] - exact["items"]) <= 0.03 * exact["items"] + 1
