@@ -101,10 +101,16 @@ def train(labelled: DataFrame, most_per_language: int = 800) -> LanguageModel:
     there are no machines.
     """
     spark = labelled.sparkSession
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ids = labelled.where("lang IS NOT NULL").select(
+        "doc_id", "lang", F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("draw"))
+    # About four times the texts wanted are drawn from each language before its ids are put in
+    # order, so that a common language never meets in one task.
+    sizes = stored(ids.groupBy("lang").agg(F.count("*").alias("size")), "language-sizes")
+    drawn = ids.join(sizes, "lang").where(F.col("draw") / 2.0 ** 63 * F.col("size") <= 4 * most_per_language)
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
     # Ids are chosen first: stored, they are known to be few, and no text is shuffled to meet them.
-    chosen = stored(labelled.where("lang IS NOT NULL").select("doc_id", "lang").withColumn(
-        "place", F.row_number().over(order)).where(F.col("place") <= most_per_language), "language-sample")
+    chosen = stored(drawn.select("doc_id", "lang", F.row_number().over(order).alias("place"))
+                    .where(F.col("place") <= most_per_language), "language-sample")
     sample = stored(labelled.select("doc_id", "text").where(F.col("text").rlike(r"\p{L}")).join(chosen, "doc_id"),
                     "languages")
     languages = sorted(row["lang"] for row in sample.select("lang").distinct().collect())

@@ -73,8 +73,9 @@ class PermutationIndex:
             rows = np.sort(np.append(ahead, tied[:compared - len(ahead)]))
             rows = rows[self.ids[rows] != query_id]
             distances = np.sqrt(((self.vectors[rows] - query) ** 2).sum(axis=1))
-            best = np.argsort(distances, kind="stable")[:k]
-            found += [(query_id, self.ids[rows[i]], distances[i]) for i in best]
+            best = np.argsort(distances, kind="stable")
+            _, first = np.unique(self.ids[rows[best]], return_index=True)  # an id counts once
+            found += [(query_id, self.ids[rows[i]], distances[i]) for i in best[np.sort(first)[:k]]]
         return found
 
 
@@ -85,7 +86,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, share: fl
     queries, all others' neighbours included. Score is the Euclidean distance;
     equal ones go to the smaller vec_id. Vectors that are null, zero or hold null
     or non-finite components take no part, nor do rows without id; vectors of
-    different lengths aren't compared.
+    different lengths aren't compared. Rows that repeat an id count as one
+    vector, at the smallest distance of any of them.
     """
     ship_package(vectors.sparkSession)
     used = stored(vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
@@ -113,5 +115,6 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, share: fl
     found = queries.groupBy(cell).cogroup(stock.groupBy(cell)).applyInPandas(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

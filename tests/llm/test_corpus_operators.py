@@ -129,6 +129,13 @@ def test_nearest_vectors_with_ties_and_unusable_rows(spark):
     assert vector_search.nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vector_ids_count_once(spark):
+    vectors = [(i, [float(i), 1.0]) for i in range(1, 15)] * 2 + [(9, [1.5, 1.0])]
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    rows = vector_search.nearest_vectors(frame, F.col("vec_id") == 1, k=4).orderBy("rank").collect()
+    assert [(row["rank"], row["vec_id"], row["score"]) for row in rows] == [(1, 9, 0.5), (2, 2, 1.0), (3, 3, 2.0), (4, 4, 3.0)]
+
+
 def test_language_model_scores(spark):
     texts = ["the cat sat on the mat " * 5, "the dog sat", None, "", "THE cat zebra", "é 你好"] * 6
     docs = spark.createDataFrame([(i, text, i % 6 == 4, 1.0) for i, text in enumerate(texts)], "doc_id long, text string, held boolean, score double")
