@@ -2,9 +2,11 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -156,5 +158,55 @@ def test_language_model_scores(spark):
 def test_byte_probabilities_add_up_in_every_context(spark):
     docs = spark.createDataFrame([(i, f"some text {i} with {i * i} words") for i in range(50)], "doc_id long, text string")
     counts, _ = language_model.gather(docs, F.lit(True))
-    model = language_model.learn_contexts(counts)
-    assert len(model.table) > 300 and np.allclose((10.0 ** model.table.astype(float)).sum(axis=1), 1, atol=1e-4)
+    context = F.explode(F.array(*(F.shiftright("pair", 8).bitwiseAND(~((1 << bits) - 1)) for bits in (0, 8, 16, 24, 32))))
+    every = counts.select(context.alias("context")).distinct().select(
+        F.explode(F.sequence(F.col("context") * 256, F.col("context") * 256 + 255)).alias("pair"))
+    asked = every.join(counts, "pair", "left").fillna(0)
+    sums = language_model.learn_contexts(asked).groupBy(F.shiftright("pair", 8)).agg(F.sum(F.pow(F.lit(10.0), "log")).alias("sum")).toPandas()
+    assert len(sums) > 300 and np.allclose(sums["sum"], 1, atol=1e-4)
+
+
+def slow_log_score(training, text):
+    """The context trees in plain form, one bit at a time."""
+    def bits(text):
+        data = b"\xff" * 4 + text.encode() + b"\xff"
+        for i in range(4, len(data)):
+            for level in range(8):
+                yield data[i - 4:i], (1 << level) | (data[i] >> (8 - level)), data[i] >> (7 - level) & 1
+
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for own in training:
+        for before, node, bit in bits(own):
+            for depth in range(5):
+                counts[before[4 - depth:], node][bit] += 1
+                if depth < 4:
+                    longer[before[4 - depth:], node].add(before[3 - depth:])
+
+    @cache
+    def coded(context, node):
+        zeros, ones = counts[context, node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+        if len(context) == 4:
+            return own, own
+        return own, np.logaddexp(own, sum(coded(name, node)[1] for name in longer[context, node])) - math.log(2)
+
+    def chance(before, node, depth=0):
+        context, following = before[4 - depth:], before[3 - depth:]
+        zeros, ones = counts[context, node]
+        one = (ones + 0.5) / (zeros + ones + 1)
+        if depth == 4 or (following, node) not in counts:
+            return one
+        own, mixed = coded(context, node)
+        weight = math.exp(own - mixed) / 2
+        return weight * one + (1 - weight) * chance(before, node, depth + 1)
+
+    return sum(math.log10(one if bit else 1 - one) for before, node, bit in bits(text) for one in [chance(before, node)])
+
+
+@pytest.mark.parametrize("share", [4, 1 << 21])
+def test_rare_contexts_count_in_the_score(spark, monkeypatch, share):
+    monkeypatch.setattr(language_model, "SHARE_OF_PAIRS", share)
+    texts = ["the cat sat on the mat " * 4000, "a quick zebra", "é quick zebras", "the quick zebra", "xyz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {row["doc_id"]: row["score"] for row in language_model.score_documents(docs, F.col("doc_id") > 2).collect()}
+    assert all(math.isclose(rows[i], slow_log_score(texts[:3], texts[i]), rel_tol=1e-5) for i in (1, 2, 3, 4))
