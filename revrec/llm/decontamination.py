@@ -1,10 +1,8 @@
 """Find training documents that hold benchmark items, also in edited form.
 
-Runs of five words of the test items are looked up in every document. Rare ones
-serve as seeds: of each few neighbouring runs in an item, the one that the
-fewest passages hold. A passage and an item that share a seed are compared by
-Smith-Waterman alignment of their words, which tolerates changed, added and
-missing words.
+Runs of five words of the test items are looked up in every document. A passage
+and an item that share any run are compared by Smith-Waterman alignment of their
+words, which tolerates changed, added and missing words.
 """
 
 from __future__ import annotations
@@ -16,13 +14,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from revrec.llm.documents import map_texts, stored
 from revrec.session import ship_package
 
-SEED_WORDS = 5
-SEED_SPREAD = 4  # neighbouring runs of an item among which the rarest is its seed
+RUN_WORDS = 5
 FILTER_BITS = 20  # the documents' scan looks runs up in a bitmap of 2^20 places
 MATCH, MISMATCH, GAP = 2.0, -1.0, -1.0
 
@@ -44,12 +40,12 @@ class WordCodes(dict):
 
 
 def run_hashes(words: list[bytes], codes: WordCodes) -> np.ndarray:
-    """A signed hash for every run of SEED_WORDS words."""
-    if len(words) < SEED_WORDS:
+    """A signed hash for every run of RUN_WORDS words."""
+    if len(words) < RUN_WORDS:
         return np.zeros(0, np.int64)
     coded = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    total = np.zeros(len(words) - SEED_WORDS + 1, np.uint64)
-    for k in range(SEED_WORDS):
+    total = np.zeros(len(words) - RUN_WORDS + 1, np.uint64)
+    for k in range(RUN_WORDS):
         total = (total ^ coded[k:k + len(total)]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
     return total.view(np.int64)
@@ -89,7 +85,7 @@ def shared_passages(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFram
                 hashes = run_hashes(words, codes)
                 hits = np.flatnonzero(bitmap[hashes.view(np.uint64) >> shift])
                 groups = np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1) if len(hits) else []
-                passages.append([b" ".join(words[max(0, own[0] - reach):own[-1] + SEED_WORDS + reach]).decode()
+                passages.append([b" ".join(words[max(0, own[0] - reach):own[-1] + RUN_WORDS + reach]).decode()
                                  for own in groups])
                 runs.append([" ".join(map(str, sorted({int(value) for value in hashes[own]}))) for own in groups])
             return passages, runs
@@ -126,23 +122,24 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, least_score: floa
     bitmap = np.zeros(1 << FILTER_BITS, dtype=bool)
     bitmap[[row["place"] for row in places.collect()]] = True  # 2^20 places at most
     reach = known.agg(F.max(F.size("runs"))).first()[0] or 0
-    passages = stored(shared_passages(docs, bitmap, reach + SEED_WORDS), "shared-passages")
-
-    held = passages.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("held"))
-    runs = known.select("item_id", F.posexplode("runs").alias("place", "run"))
-    near = Window.partitionBy("item_id", F.floor(F.col("place") / SEED_SPREAD)).orderBy("held", "place")
-    seeds = (runs.join(held, "run").withColumn("order", F.row_number().over(near)).where(F.col("order") == 1)
-             .select("run", "item_id").distinct())
-    pairs = (passages.withColumn("run", F.explode("runs")).join(seeds, "run")
-             .select("doc_id", "passage", "item_id").distinct()
+    passages = stored(shared_passages(docs, bitmap, reach + RUN_WORDS).withColumn(
+        "passage_id", F.monotonically_increasing_id()), "shared-passages")
+
+    runs = known.select("item_id", F.explode("runs").alias("run")).distinct()
+    pairs = (passages.select("passage_id", F.explode("runs").alias("run")).join(runs, "run")
+             .select("passage_id", "item_id").distinct()
+             .join(passages.select("passage_id", "doc_id", "passage"), "passage_id")
              .join(known.select("item_id", "words"), "item_id"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         code = lambda text: np.array([codes[word] for word in text.encode().split()], dtype=np.uint64)
         for batch in batches:
-            scores = [alignment(code(item), code(passage)) for item, passage in
-                      zip(batch.column("words").to_pylist(), batch.column("passage").to_pylist())]
+            scores = []
+            for words, text in zip(batch.column("words").to_pylist(), batch.column("passage").to_pylist()):
+                item, passage = code(words), code(text)
+                most = float(np.isin(item, passage).mean())  # no alignment scores more than the words in common
+                scores.append(alignment(item, passage) if most >= least_score else most)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"),
                                               pa.array(scores, pa.float64())], ["doc_id", "item_id", "score"])
 

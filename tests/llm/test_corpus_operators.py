@@ -99,6 +99,16 @@ def test_benchmark_items_are_found_exact_and_edited(spark):
     assert decontamination.find_benchmark_passages(docs, known.limit(0)).count() == 0
 
 
+def test_an_edited_copy_is_found_beside_an_exact_one(spark):
+    # Words made up for this test; the edited copy keeps only the item's last run.
+    words = [f"w{i}" for i in range(20)]
+    edited = ["other" if i in (4, 9, 14) else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = {row["doc_id"]: row["score"] for row in decontamination.find_benchmark_passages(docs, items).collect()}
+    assert found == {1: 1.0, 2: 0.775}
+
+
 def test_alignment_matches_the_textbook_recurrence():
     random = np.random.default_rng(7)
     for _ in range(50):
