@@ -37,16 +37,19 @@ LOOK_ALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁԛԝΑΒΕΖ
 # Full-width forms of the printable ASCII characters.
 LOOK_ALIKES |= {chr(0xFEE0 + code): chr(code) for code in range(0x21, 0x7F)}
 
-WORD_DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
+WORD_DIGIT = r"(?a:\b(?:" + "|".join(DIGIT_WORDS) + r")\b)"
+ONE_DIGIT = rf"(?:{WORD_DIGIT}|\b[0-9]\b)"
 REWRITES = re.compile(
     rf"(?P<alike>[{re.escape(''.join(LOOK_ALIKES))}])"
     r"|(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+(?=[\w-]+(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>])))"
     r"|(?P<dot>\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
-    rf"|(?P<digits>\b(?:plus\s+)?{WORD_DIGIT}(?:[\s-]+{WORD_DIGIT}){{6,}}+\b)", re.IGNORECASE)
+    rf"|(?P<plus>\bplus\s+(?=[0-9]|{WORD_DIGIT}))"
+    rf"|(?P<digits>{ONE_DIGIT}(?:[\s-]+{ONE_DIGIT})*+)", re.IGNORECASE)
 # Cheap signs that a text may hold a disguise.
 SIGNS = re.compile(rf"[{re.escape(''.join(LOOK_ALIKES))}]|\bdot\b|[\[({{<]\s?at\s?[\])}}>]"
-                   rf"|{WORD_DIGIT}[\s-]+{WORD_DIGIT}[\s-]+{WORD_DIGIT}", re.IGNORECASE)
-SPELLED = re.compile(rf"plus|{WORD_DIGIT}", re.IGNORECASE)
+                   rf"|\bplus\s+[0-9]|{WORD_DIGIT}[\s().-]+(?:[0-9]|{WORD_DIGIT})|[0-9][\s().-]+{WORD_DIGIT}", re.IGNORECASE)
+SPELLED = re.compile(WORD_DIGIT, re.IGNORECASE)
+DIGITS = re.compile(ONE_DIGIT, re.IGNORECASE)
 
 
 def emails(text: str) -> Iterator[Span]:
@@ -106,13 +109,15 @@ def rewrite(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
             length += len(piece)
 
     for match in REWRITES.finditer(text):
+        if match.lastgroup == "digits" and not SPELLED.search(match[0]):
+            continue
         put(text[last:match.start()], last, match.start(), True)
         last = match.end()
         if match.lastgroup == "digits":
-            for word in SPELLED.finditer(text, match.start(), match.end()):
-                put(DIGIT_WORDS.get(word[0].lower(), "+"), word.start(), word.end(), False)
+            for word in DIGITS.finditer(text, match.start(), match.end()):
+                put(DIGIT_WORDS.get(word[0].lower(), word[0]), word.start(), word.end(), False)
         else:
-            piece = LOOK_ALIKES[match[0]] if match[0] in LOOK_ALIKES else {"at": "@", "dot": "."}[match.lastgroup]
+            piece = LOOK_ALIKES[match[0]] if match[0] in LOOK_ALIKES else {"at": "@", "dot": ".", "plus": "+"}[match.lastgroup]
             put(piece, match.start(), match.end(), False)
     put(text[last:], last, len(text), True)
     return "".join(made), parts

@@ -92,6 +92,18 @@ def test_disguised_identifiers_map_back_to_the_source(spark):
     assert by_id(masked)[0].asDict() == {"doc_id": 0, "text": "mail [EMAIL] now", "spans": "clash"}
 
 
+@pytest.mark.parametrize("text, spans", [  # addresses and numbers made up for this test
+    ("at one nine two dot one six eight dot one dot two now", [(3, 49, "ip")]),
+    ("room 12 one 9 two dot 168 dot one dot 2", [(8, 39, "ip")]),
+    ("+1 five five five 123 4567", [(0, 26, "phone")]),
+    ("plus 1 (five five five) 123-four five 67", [(0, 40, "phone")]),
+    ("4111 one one one one 1111 1111", [(0, 30, "card")]),
+    ("one of 2015 two or three dot four, plus 5 6 7", []),
+])
+def test_partly_spelled_numbers_are_found(text, spans):
+    assert personal_data.disguised(text, personal_data.identifiers(text)) == spans
+
+
 def test_learned_formats_find_secrets_without_a_keyword(spark):
     # Credentials made up for this test.
     random = np.random.default_rng(3)
