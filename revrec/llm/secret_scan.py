@@ -3,8 +3,10 @@
 Credentials found by the fixed patterns are labelled by kind. From them a
 probabilistic automaton per kind is inferred: a prefix tree of character
 classes whose states are merged when their statistics are compatible (Hoeffding
-bound). Every other credential-like string is then scored by these automata,
-and those at least as likely as nearly all labelled ones are added.
+bound). Every other string of eight or more credential characters is then scored
+by these automata. Added are those at least as likely as nearly all labelled ones,
+and likelier as a credential than as ordinary text, which the letter pairs of the
+corpus describe: in character classes alone, long words look like credentials.
 """
 
 from __future__ import annotations
@@ -12,13 +14,16 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from revrec.llm.documents import map_texts, stored
+from revrec.llm.documents import map_texts, stored, text_slices
+from revrec.session import ship_package
 
 KINDS = ("assign", "access", "hex")
 
@@ -26,11 +31,11 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}+")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,200}+(?![A-Za-z0-9+/_=-])")
-DIGIT = re.compile("[0-9]")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}+")
 LETTER = re.compile("[A-Za-z]")
 
 END = "$"  # symbol after a string's last character
+CLASS_LOGS = {"9": math.log(10), "a": math.log(6), "z": math.log(20), "A": math.log(26)}  # of the characters in each
 
 
 def fixed_secrets(text: str) -> list[tuple[int, int, str, str]]:
@@ -41,13 +46,6 @@ def fixed_secrets(text: str) -> list[tuple[int, int, str, str]]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def candidates(text: str, found: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str]]:
-    """Other strings of letters and at least four digits that could be credentials."""
-    return [(m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
-            if len(DIGIT.findall(m[0])) >= 4 and LETTER.search(m[0])
-            and not any(m.start() < end and start < m.end() for start, end, _, _ in found)]
-
-
 def symbols(value: str) -> str:
     """A credential as character classes: digit, hex letter, other letter, capital, itself."""
     return "".join("9" if c.isdigit() else "a" if c in "abcdef" else "z" if c.islower() else
@@ -134,11 +132,68 @@ class FormatAutomaton:
         return total / len(text)
 
 
+def ordinary_log(value: str, pair_logs: np.ndarray) -> float:
+    """Log probability of a string as ordinary text; unless its case is that of a word, each letter's is a free choice."""
+    data = np.frombuffer(f" {value.lower()} ".encode(), np.uint8)
+    free = 0 if value in (value.lower(), value.upper(), value.capitalize()) else len(LETTER.findall(value))
+    return float(pair_logs[data[:-1], data[1:]].sum()) - free * math.log(2)
+
+
+def format_of(value: str, formats: dict[str, FormatAutomaton], pair_logs: np.ndarray) -> str | None:
+    """The kind of credential whose format a string has, if any."""
+    scores = {kind: known.likelihood(value) for kind, known in formats.items()}
+    kind = max(scores, key=lambda kind: scores[kind] - formats[kind].least, default=None)
+    if kind is None or scores[kind] < formats[kind].least:
+        return None
+    text = symbols(value)
+    credential_log = scores[kind] * len(text) - sum(CLASS_LOGS.get(symbol, 0.0) for symbol in text)
+    return kind if credential_log > ordinary_log(value, pair_logs) else None
+
+
+def survey(docs: DataFrame) -> DataFrame:
+    """Labelled credentials by kind, and under an empty kind the pairs of bytes in all other text: kind, value, n."""
+    ship_package(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, labelled = np.zeros(1 << 16, np.int64), set()
+
+        def rows(entries: list[tuple[str, str, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([dict(zip(("kind", "value", "n"), entry)) for entry in entries], schema=pa.schema(
+                [("kind", pa.string()), ("value", pa.string()), ("n", pa.int64())]))
+
+        for batch in batches:
+            for part in text_slices(batch):
+                rest = [""]
+                for text in part.column("text").to_pylist():
+                    last = 0
+                    for start, end, kind, value in fixed_secrets(text or ""):
+                        labelled.add((kind, value))
+                        rest.append(text[last:start])
+                        last = max(last, end)
+                    rest.append((text or "")[last:])
+                data = np.frombuffer(" ".join([*rest, ""]).lower().encode(), np.uint8).astype(np.int64)
+                pairs += np.bincount((data[:-1] << 8) | data[1:], minlength=1 << 16)
+                if len(labelled) > 100_000:
+                    yield rows([(*entry, 1) for entry in labelled])
+                    labelled.clear()
+        yield rows([(*entry, 1) for entry in labelled] + [("", str(pair), int(pairs[pair])) for pair in np.flatnonzero(pairs)])
+
+    return stored(docs.select("text").mapInArrow(count, "kind string, value string, n bigint")
+                  .groupBy("kind", "value").agg(F.sum("n").alias("n")), "secrets")
+
+
+def learn_pairs(counted: DataFrame) -> np.ndarray:
+    """Log probability of each byte after each other in ordinary text."""
+    counts = np.full(1 << 16, 0.5)
+    for row in counted.where("kind = ''").collect():
+        counts[int(row["value"])] += row["n"]
+    counts = counts.reshape(256, 256)
+    return np.log(counts / counts.sum(axis=1, keepdims=True))
+
+
 def learn_formats(found: DataFrame, most_per_kind: int) -> dict[str, FormatAutomaton]:
     """One automaton per kind from at most ``most_per_kind`` distinct labelled credentials."""
-    labelled = (found.select(F.explode("labelled").alias("entry"))
-                .select(F.split("entry", ":", 2).alias("entry"))
-                .select(F.col("entry")[0].alias("kind"), F.col("entry")[1].alias("value")).distinct())
+    labelled = found.where("kind != ''")
     order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
     sample = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_per_kind)
     values: dict[str, list[str]] = {}
@@ -156,44 +211,33 @@ def find_secrets(docs: DataFrame, most_per_kind: int = 500) -> DataFrame:
     learned from at most ``most_per_kind`` labelled credentials a kind. Null and
     empty texts have none; without any labelled credential nothing is added.
     """
+    counted = survey(docs)
+    formats, pair_logs = learn_formats(counted, most_per_kind), learn_pairs(counted)
+
     def prepare():
+        known: dict[str, str | None] = {}
+
+        def learned(text: str, found: list[tuple[int, int, str, str]]) -> Iterator[tuple[int, int, str]]:
+            for m in CANDIDATE.finditer(text):
+                value = m[0]
+                if value not in known:
+                    # A string without letters is a number.
+                    known[value] = format_of(value, formats, pair_logs) if LETTER.search(value) else None
+                if known[value] and not any(m.start() < end and start < m.end() for start, end, _, _ in found):
+                    yield m.start(), m.end(), known[value]
+
         def find(texts: list[str]):
+            if len(known) > 500_000:
+                known.clear()
             found = [fixed_secrets(text) for text in texts]
-            others = [candidates(text, spans) for text, spans in zip(texts, found)]
-            return ([[f"{kind}:{start}:{end}" for start, end, kind, _ in spans] for spans in found],
-                    [[f"{kind}:{value}" for _, _, kind, value in spans] for spans in found],
-                    [[f"{start}:{end}:{value}" for start, end, value in spans] for spans in others])
+            added = [list(learned(text, spans)) if formats else [] for text, spans in zip(texts, found)]
+            written = lambda spans: ",".join(f"{kind}:{start}:{end}" for start, end, kind, *_ in spans)
+            by_start = lambda span: (span[0], KINDS.index(span[2]))
+            return (*([sum(span[2] == kind for span in spans) for spans in found] for kind in KINDS),
+                    [hashlib.sha256(written(spans).encode()).hexdigest() for spans in found],
+                    [written(sorted(spans + more, key=by_start)) for spans, more in zip(found, added)],
+                    [len(more) for more in added])
         return find
 
-    found = stored(map_texts(docs, prepare, "base array<string>, labelled array<string>, others array<string>"),
-                   "secrets")
-    formats = learn_formats(found, most_per_kind)
-
-    def score(batches):
-        import pyarrow as pa
-
-        place = lambda span: (int(span.split(":")[1]), KINDS.index(span.split(":")[0]))
-        for batch in batches:
-            rows = batch.to_pydict()
-            spans, learned = [], []
-            for base, others in zip(rows["base"], rows["others"]):
-                added = []
-                for other in others:
-                    start, end, value = other.split(":", 2)
-                    scores = {kind: known.likelihood(value) - known.least for kind, known in formats.items()}
-                    kind = max(scores, key=scores.get, default=None)
-                    if kind and scores[kind] >= 0:
-                        added.append(f"{kind}:{start}:{end}")
-                spans.append(",".join(sorted(base + added, key=place)))
-                learned.append(len(added))
-            counts = [[sum(span.startswith(kind) for span in base) for base in rows["base"]] for kind in KINDS]
-            digests = [hashlib.sha256(",".join(base).encode()).hexdigest() for base in rows["base"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(count, pa.int64()) for count in counts), pa.array(digests, pa.string()),
-                 pa.array(spans, pa.string()), pa.array(learned, pa.int64())],
-                ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_learned"])
-
-    kind = found.schema["doc_id"].dataType.simpleString()
-    return found.select("doc_id", "base", "others").mapInArrow(
-        score, f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, "
-               "base_sha256 string, spans string, n_learned bigint")
+    return map_texts(docs, prepare, "n_assign bigint, n_access bigint, n_hex bigint, "
+                                    "base_sha256 string, spans string, n_learned bigint")

@@ -116,6 +116,19 @@ def test_learned_formats_find_secrets_without_a_keyword(spark):
     assert [rows[i]["spans"] for i in (81, 82, 83, 84, 85)] == ["", "", "access:0:20", "", "hex:0:40"]
 
 
+def test_learned_formats_need_no_digits_and_no_certain_length(spark):
+    # Credentials made up for this test.
+    random = np.random.default_rng(4)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    key = lambda size, signs=letters + "0123456789": "".join(random.choice(list(signs), size))
+    prose = "international understanding of the responsibilities and the INTERNATIONAL Understanding between organisations "
+    texts = [f"here password={key(size)} it is" for size in (10, 24, 40, 300) for _ in range(60)] + [prose * 20]
+    texts += [f"look {key(size, letters)} there" for size in (24, 40, 300) for _ in range(20)]
+    rows = by_id(secret_scan.find_secrets(documents(spark, texts)))
+    assert rows[240]["spans"] == ""
+    assert sum(rows[i]["n_learned"] for i in range(241, 301)) >= 54
+
+
 def test_languages_within_a_family_are_told_apart(spark):
     words = {"en": "the thing that with which would", "de": "der nicht auch eine schon würde", "fr": "le que dans une être avec",
              "es": "el que para una está como"}
