@@ -28,11 +28,22 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def thinned_ids(vectors: DataFrame) -> DataFrame:
+    """Distinct ids by length with their place by hash (share); of a common length about twice those wanted."""
+    ids = vectors.select("size", "vec_id").distinct()
+    share = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 62)) / float(1 << 62)
+    # Stored, the few counts are known to be small and sent to every task, so no length meets in one.
+    counts = stored(ids.groupBy("size").agg(F.count("*").alias("n")), "vector-lengths")
+    return (ids.withColumn("share", share).join(counts, "size")
+            .where(F.col("share") * F.col("n") <= 2 * 16 * PIVOTS).select("size", "vec_id", "share"))
+
+
 def choose_pivots(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """Up to PIVOTS distinct vectors of each length, from 16 times as many rows chosen by hash."""
-    order = Window.partitionBy("size").orderBy(F.xxhash64("vec_id"), "vec_id")
-    sample = (vectors.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 16 * PIVOTS)
-              .select("size", "embedding").toPandas())
+    """Up to PIVOTS distinct vectors of each length, from 16 times as many ids chosen by hash."""
+    order = Window.partitionBy("size").orderBy("share", "vec_id")
+    chosen = thinned_ids(vectors).withColumn("place", F.row_number().over(order)).where(F.col("place") <= 16 * PIVOTS)
+    sample = (vectors.select("size", "vec_id", "embedding").join(chosen, ["size", "vec_id"])
+              .groupBy("size", "place").agg(F.min("embedding").alias("embedding")).orderBy("size", "place").toPandas())
     return {int(size): np.stack([np.array(v) for v in dict.fromkeys(map(tuple, own["embedding"]))][:PIVOTS]).astype(float)
             for size, own in sample.groupby("size")}
 

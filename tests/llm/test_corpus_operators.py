@@ -148,6 +148,15 @@ def test_repeated_vector_ids_count_once(spark):
     assert [(row["rank"], row["vec_id"], row["score"]) for row in rows] == [(1, 9, 0.5), (2, 2, 1.0), (3, 3, 2.0), (4, 4, 3.0)]
 
 
+def test_ids_of_a_common_length_are_thinned_before_they_are_ordered(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "PIVOTS", 4)
+    rows = spark.range(20_000).select(F.col("id").alias("vec_id"), F.when(F.col("id") < 10, 3).otherwise(2).alias("size"))
+    counts = {row["size"]: row["count"] for row in vector_search.thinned_ids(rows).groupBy("size").count().collect()}
+    assert counts[3] == 10 and 64 <= counts[2] < 256
+    vectors = rows.withColumn("embedding", F.array_repeat(F.col("vec_id").cast("double"), F.col("size")))
+    assert {size: own.shape for size, own in vector_search.choose_pivots(vectors).items()} == {2: (4, 2), 3: (4, 3)}
+
+
 def test_language_model_scores(spark):
     texts = ["the cat sat on the mat " * 5, "the dog sat", None, "", "THE cat zebra", "é 你好"] * 6
     docs = spark.createDataFrame([(i, text, i % 6 == 4, 1.0) for i, text in enumerate(texts)], "doc_id long, text string, held boolean, score double")
