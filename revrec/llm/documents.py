@@ -22,7 +22,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
     "boolean": pa.bool_(), "binary": pa.binary(), "array<string>": pa.list_(pa.string()),
-    "array<bigint>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()),
+    "array<bigint>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()), "array<double>": pa.list_(pa.float64()),
 }
 
 # Text handled at once inside a task; a longer single text is handled alone.

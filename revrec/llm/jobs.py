@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revrec.llm import (
-    byte_bpe, decontamination, language_id, language_model, personal_data, secret_scan, simhash, token_counts,
-    toxicity, vector_search,
+    byte_bpe, decontamination, language_id, language_model, personal_data, quality, secret_scan, simhash, token_counts,
+    toxicity, vector_search, whitening,
 )
 from revrec.llm.documents import DOCUMENT_COLUMNS, id_remainder, read_documents
 from revrec.sources.tables import read_table
@@ -78,3 +78,16 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model learned from nine tenths of them."""
     held_out = F.coalesce(id_remainder(10) == 0, F.lit(False))
     return language_model.score_documents(read_documents(spark, tables_dir), held_out)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for quality; a third of the documents is held out of training."""
+    held_out = F.coalesce(id_remainder(3) == 1, F.lit(False))
+    scored = quality.classify_quality(read_documents(spark, tables_dir),
+                                      read_table(spark, tables_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiten every embedding to its sixteen strongest components."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), 16)
