@@ -157,14 +157,13 @@ def train(described: DataFrame, labels: DataFrame, features: int = 256, folds: i
              .dropDuplicates())
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(folds)).cast("int")
     labelled = stored(described.join(marks, "doc_id").select("statistics", "quality", fold.alias("fold")), "quality")
-    vector = array_to_vector("statistics")
-    spread = labelled.agg(F.count("*").alias("n"), Summarizer.mean(vector).alias("mean"),
-                          Summarizer.std(vector).alias("deviation")).first()
     random = np.random.default_rng(seed)
     model = QualityModel(np.zeros(size), np.ones(size), random.normal(0, 1 / width, (size, features)),
                          random.uniform(0, 2 * np.pi, features), np.zeros(features + 1))
-    if not spread["n"]:
+    if labelled.isEmpty():
         return model
+    vector = array_to_vector("statistics")
+    spread = labelled.agg(Summarizer.mean(vector).alias("mean"), Summarizer.std(vector).alias("deviation")).first()
     model.mean = spread["mean"].toArray()
     model.deviation = np.where(spread["deviation"].toArray() > 1e-9, spread["deviation"].toArray(), 1.0)
     products, targets = normal_equations(labelled, model)
