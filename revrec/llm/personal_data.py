@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -39,15 +40,17 @@ LOOK_ALIKES |= {chr(0xFEE0 + code): chr(code) for code in range(0x21, 0x7F)}
 
 WORD_DIGIT = r"(?a:\b(?:" + "|".join(DIGIT_WORDS) + r")\b)"
 ONE_DIGIT = rf"(?:{WORD_DIGIT}|\b[0-9]\b)"
+# White space counts from where it begins and is never given back, so a long run is read once.
 REWRITES = re.compile(
     rf"(?P<alike>[{re.escape(''.join(LOOK_ALIKES))}])"
-    r"|(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+(?=[\w-]+(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>])))"
-    r"|(?P<dot>\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
-    rf"|(?P<plus>\bplus\s+(?=[0-9]|{WORD_DIGIT}))"
-    rf"|(?P<digits>{ONE_DIGIT}(?:[\s-]+{ONE_DIGIT})*+)", re.IGNORECASE)
+    r"|(?P<at>(?:(?<!\s)\s++)?+[\[({<]\s*+at\s*+[\])}>]\s*+"
+    r"|(?<!\s)\s++at\s++(?=[\w-]++(?:\s++dot\s|\s*+[\[({<]\s*+dot\s*+[\])}>])))"
+    r"|(?P<dot>(?:(?<!\s)\s++)?+[\[({<]\s*+dot\s*+[\])}>]\s*+|(?<=\w)\s++dot\s++(?=\w))"
+    rf"|(?P<plus>\bplus\s++(?=[0-9]|{WORD_DIGIT}))"
+    rf"|(?P<digits>{ONE_DIGIT}(?:[\s-]++{ONE_DIGIT})*+)", re.IGNORECASE)
 # Cheap signs that a text may hold a disguise.
 SIGNS = re.compile(rf"[{re.escape(''.join(LOOK_ALIKES))}]|\bdot\b|[\[({{<]\s?at\s?[\])}}>]"
-                   rf"|\bplus\s+[0-9]|{WORD_DIGIT}[\s().-]+(?:[0-9]|{WORD_DIGIT})|[0-9][\s().-]+{WORD_DIGIT}", re.IGNORECASE)
+                   rf"|\bplus\s++[0-9]|{WORD_DIGIT}[\s().-]++(?:[0-9]|{WORD_DIGIT})|[0-9][\s().-]++{WORD_DIGIT}", re.IGNORECASE)
 SPELLED = re.compile(WORD_DIGIT, re.IGNORECASE)
 DIGITS = re.compile(ONE_DIGIT, re.IGNORECASE)
 
@@ -134,12 +137,10 @@ def disguised(text: str, plain: Sequence[Span]) -> list[Span]:
         begun, begin, finish, copied = parts[bisect_right(starts, place) - 1]
         return begin + place - begun + end if copied else (finish if end else begin)
 
-    added: list[Span] = []
-    for start, end, kind in identifiers(shown):
-        span = source(start, False), source(end - 1, True), kind
-        if not any(span[0] < other[1] and other[0] < span[1] for other in plain):
-            added.append(span)
-    return added
+    begun = [span[0] for span in plain]
+    reached = [0, *accumulate((span[1] for span in plain), max)]  # how far the first plain spans go
+    spans = ((source(start, False), source(end - 1, True), kind) for start, end, kind in identifiers(shown))
+    return [span for span in spans if reached[bisect_left(begun, span[1])] <= span[0]]
 
 
 def written(spans: Sequence[Span]) -> str:
