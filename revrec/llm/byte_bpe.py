@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
+import tempfile
 
 import duckdb
 import numpy as np
@@ -23,9 +25,11 @@ from revrec.llm.documents import map_texts
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MOST_KEPT = 800_000  # words held by one worker process; then it starts afresh
-LONG_WORD = 256  # bytes from which equal pairs are contracted together
+MOST_KEPT = 24 << 20  # bytes of words held by one worker process; then it starts afresh
+LONG_WORD = 256  # bytes from which a word is divided; fewer fit the keys of CONTRACT_SQL
+STRIDE = LONG_WORD // 2  # bytes from the start of one stretch to that of the next
 WORDS_AT_ONCE = 25_000
+STRETCHES_AT_ONCE = 1_000
 
 # One pair a word and step. `key` packs word and position, and the minimum of rank and key
 # is a word's leftmost pair of lowest rank.
@@ -47,7 +51,28 @@ WITH RECURSIVE parts AS (
 SELECT key >> 8 AS word, key & 255 AS pos, token FROM parts WHERE done
 """
 
-# The same for long words: all equal pairs of lowest rank in one step, if their result
+# Joins the overlapping stretches of long words. A row of tokens is a word's encoding if any two
+# neighbours are the encoding of their bytes, so wherever two stretches have a token in common, the
+# first can end with it and the second go on after it.
+JOIN_SQL = """
+WITH placed AS (
+  SELECT stretches.word, part, part * {stride} + pos AS pos, token
+  FROM pieces JOIN stretches USING (stretch)),
+cuts AS (
+  SELECT one.word, one.part, min(one.pos) AS cut
+  FROM placed one JOIN placed other ON other.word = one.word AND other.part = one.part + 1
+    AND other.pos = one.pos AND other.token = one.token
+  GROUP BY ALL),
+complete AS (
+  SELECT word FROM stretches LEFT JOIN cuts USING (word, part) GROUP BY word HAVING count(*) = count(cut) + 1)
+SELECT placed.word, pos, token
+FROM placed JOIN complete USING (word)
+LEFT JOIN cuts AS ending ON ending.word = placed.word AND ending.part = placed.part
+LEFT JOIN cuts AS begun ON begun.word = placed.word AND begun.part = placed.part - 1
+WHERE pos > coalesce(begun.cut, -1) AND (ending.cut IS NULL OR pos <= ending.cut)
+"""
+
+# For words whose stretches have no token in common, as with one letter repeated: all equal pairs of lowest rank in one step, if their result
 # takes part in no merge of lower rank. In a run of overlapping pairs every other one counts.
 CONTRACT_LONG_SQL = """
 WITH RECURSIVE parts AS (
@@ -92,12 +117,14 @@ class WordCoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.words: dict[str, tuple[bytes, bytes]] = {}
+        self.held = 0  # bytes of the words in it
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         merges = [(ranks[token[:k]], ranks[token[k:]], rank) for token, rank in ranks.items()
                   for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
         unsettled = {part for first, second, rank in merges for part in (first, second) if rank < part}
         first, second, merged = (pa.array(column, pa.int32()) for column in zip(*merges))
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
+        overflow = os.path.join(tempfile.gettempdir(), f"words-{os.getpid()}")  # DuckDB removes it
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "150MB", "temp_directory": overflow})
         self.load("merges", pa.table({"first": first, "second": second, "merged": merged,
                                       "settled": [rank not in unsettled for _, _, rank in merges]}))
         self.load("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()),
@@ -111,35 +138,61 @@ class WordCoder:
     def learn(self, new: list[str]) -> None:
         """Encode and decode words not met before."""
         coded = [word.encode() for word in new]
+        self.held += sum(map(len, coded))
         short = [i for i, word in enumerate(coded) if len(word) < LONG_WORD]
         for begin in range(0, len(short), WORDS_AT_ONCE):
-            self.contract(new, coded, short[begin:begin + WORDS_AT_ONCE], CONTRACT_SQL)
-        for i, word in enumerate(coded):
-            if len(word) >= LONG_WORD:
-                self.contract(new, coded, [i], CONTRACT_LONG_SQL)
-
-    def contract(self, new: list[str], coded: list[bytes], chosen: list[int], query: str) -> None:
-        ranks = [self.ranks.get(coded[i], -1) for i in chosen]  # a word that is itself a token stays whole
-        lengths = np.array([len(coded[i]) if rank < 0 else 1 for i, rank in zip(chosen, ranks)])
-        data = np.frombuffer(b"".join([coded[i] if rank < 0 else b" " for i, rank in zip(chosen, ranks)]), np.uint8)
-        starts, ranks = np.cumsum(lengths) - lengths, np.array(ranks, dtype=np.int32)
+            chosen = short[begin:begin + WORDS_AT_ONCE]
+            self.contract([coded[i] for i in chosen], CONTRACT_SQL)
+            self.decode([new[i] for i in chosen])
+        long = [i for i, word in enumerate(coded) if len(word) >= LONG_WORD]
+        if long:
+            self.learn_long([new[i] for i in long], [coded[i] for i in long])
+
+    def learn_long(self, words: list[str], coded: list[bytes]) -> None:
+        """Encode long words by overlapping stretches, so that no step rewrites a whole word."""
+        places = [(word, part) for word, data in enumerate(coded)
+                  for part in range(-(-(len(data) - LONG_WORD + 1) // STRIDE) + 1)]
+        owners, parts = np.array(places, dtype=np.int32).T
+        self.load("stretches", pa.table({"stretch": np.arange(len(places), dtype=np.int32), "word": owners, "part": parts}))
+        self.database.execute("CREATE OR REPLACE TEMP TABLE pieces (stretch INTEGER, pos INTEGER, token INTEGER)")
+        for begin in range(0, len(places), STRETCHES_AT_ONCE):
+            self.contract([coded[word][part * STRIDE:part * STRIDE + LONG_WORD - 1]
+                           for word, part in places[begin:begin + STRETCHES_AT_ONCE]], CONTRACT_SQL)
+            self.database.execute(f"INSERT INTO pieces SELECT word + {begin}, pos, token FROM contracted")
+        self.database.execute(f"CREATE OR REPLACE TEMP TABLE contracted AS {JOIN_SQL.format(stride=STRIDE)}")
+        self.decode(words)
+        for word, data in zip(words, coded):
+            if word not in self.words:
+                self.contract([data], CONTRACT_LONG_SQL)
+                self.decode([word])
+
+    def contract(self, words: list[bytes], query: str) -> None:
+        """Make table ``contracted`` (word, pos, token) from words, numbered as given."""
+        ranks = np.array([self.ranks.get(word, -1) for word in words], dtype=np.int32)  # a word that is a token stays whole
+        lengths = np.array([len(word) if rank < 0 else 1 for word, rank in zip(words, ranks)])
+        data = np.frombuffer(b"".join([word if rank < 0 else b" " for word, rank in zip(words, ranks)]), np.uint8)
+        starts = np.cumsum(lengths) - lengths
         tokens = self.byte_tokens[data]
         tokens[starts[ranks >= 0]] = ranks[ranks >= 0]
         places = np.arange(len(data)) - np.repeat(starts, lengths)
-        words = np.repeat(np.arange(len(chosen), dtype=np.int32), lengths)
-        self.load("symbols", pa.table({"word": words, "pos": places.astype(np.int32), "token": tokens}))
+        numbers = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        self.load("symbols", pa.table({"word": numbers, "pos": places.astype(np.int32), "token": tokens}))
         self.database.execute(f"CREATE OR REPLACE TEMP TABLE contracted AS {query}")
+
+    def decode(self, words: list[str]) -> None:
+        """Remember the ids in table ``contracted`` and the bytes that they stand for."""
         rows = self.database.sql(DECODE_SQL).to_arrow_table().combine_chunks()
         ids = rows["ids"].combine_chunks()
         flat = ids.values.to_numpy().astype("<u4")
         ends = ids.offsets.to_numpy()
         for k, (word, decoded) in enumerate(zip(rows["word"].to_pylist(), rows["decoded"].to_pylist())):
-            self.words[new[chosen[word]]] = (flat[ends[k]:ends[k + 1]].tobytes(), bytes.fromhex(decoded))
+            self.words[words[word]] = (flat[ends[k]:ends[k + 1]].tobytes(), bytes.fromhex(decoded))
 
     def encode(self, split_texts: list[list[str]]) -> list[tuple[bytes, bytes]]:
         """Ids (as bytes) and decoded bytes of texts given as their words."""
-        if len(self.words) > MOST_KEPT:
+        if self.held > MOST_KEPT:
             self.words.clear()
+            self.held = 0
         known = self.words
         new = list({word for words in split_texts for word in words if word not in known})
         if new:
