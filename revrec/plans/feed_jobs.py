@@ -18,7 +18,7 @@ STAGED_COLUMNS = ["file_name", "line_no", "seq", "marketplace", "customer_id", "
                   "review_headline", "review_body", "review_date", "landed_at"]
 
 # Reference SQL (DuckDB) stating what each job returns, over views named as the tables.
-_SPLIT_CTE = """
+DELIVERY_CTES = """
 split AS (
   SELECT file_name, line_no, landed_at,
          CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS clean
@@ -46,12 +46,12 @@ kept AS (
   FROM fields WHERE clean <> '' AND NOT is_header AND field_count <= 15)
 """
 
-READ_REVIEWS_TOLERANT_SQL = "WITH " + _SPLIT_CTE + """
+READ_REVIEWS_TOLERANT_SQL = "WITH " + DELIVERY_CTES + """
 SELECT file_name, line_no, customer_id, review_id, product_id, product_title, star_rating,
        helpful_votes, total_votes, review_body, review_date FROM kept
 """
 
-READ_REVIEWS_SQL = "WITH " + _SPLIT_CTE + """
+READ_REVIEWS_SQL = "WITH " + DELIVERY_CTES + """
 SELECT file_name, line_no, nullif(f[1], '') AS marketplace, customer_id, review_id, product_id,
        CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END
          AS product_parent,
@@ -66,13 +66,13 @@ WHERE field_count = 15
   AND (f[10] = '' OR total_votes IS NOT NULL) AND (f[15] = '' OR review_date IS NOT NULL)
 """
 
-BAD_REVIEW_LINES_SQL = "WITH " + _SPLIT_CTE + """
+BAD_REVIEW_LINES_SQL = "WITH " + DELIVERY_CTES + """
 SELECT file_name, line_no, CASE WHEN clean = '' THEN 'blank' ELSE 'too_many_fields' END AS reason,
        CAST(field_count AS INTEGER) AS field_count
 FROM fields WHERE clean = '' OR (field_count > 15 AND NOT is_header)
 """
 
-READ_REVIEW_DIR_SQL = "WITH " + _SPLIT_CTE + """
+READ_REVIEW_DIR_SQL = "WITH " + DELIVERY_CTES + """
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE is_header) AS header_lines,
        count(*) FILTER (WHERE clean <> '' AND NOT is_header AND field_count <= 15) AS kept_rows,
        count(*) FILTER (WHERE clean = '' OR (field_count > 15 AND NOT is_header)) AS dropped_lines,
@@ -81,7 +81,7 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE is_header) AS header
 FROM fields GROUP BY file_name
 """
 
-MERGE_FEED_PRODUCT_STATS_SQL = "WITH " + _SPLIT_CTE + """,
+MERGE_FEED_PRODUCT_STATS_SQL = "WITH " + DELIVERY_CTES + """,
 both_rows AS (
   SELECT product_id, star_rating, 0 AS is_new FROM reviews WHERE product_id IS NOT NULL
   UNION ALL SELECT product_id, star_rating, 1 FROM kept WHERE product_id IS NOT NULL)
@@ -90,7 +90,7 @@ SELECT product_id, avg(star_rating) AS average_rating, count(*) AS review_count,
 FROM both_rows GROUP BY product_id
 """
 
-STAGE_THEN_PROFILE_SQL = "WITH " + _SPLIT_CTE + """,
+STAGE_THEN_PROFILE_SQL = "WITH " + DELIVERY_CTES + """,
 both_rows AS (
   SELECT star_rating, customer_id, product_id, 0 AS is_new FROM reviews
   UNION ALL SELECT star_rating, customer_id, product_id, 1 FROM kept),

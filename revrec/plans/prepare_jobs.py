@@ -12,7 +12,7 @@ from revrec.sources import index_csv, tables
 STRICT_THRESHOLDS = (30, 28)
 
 # Reference SQL (DuckDB) stating what each job returns, over views named as the tables.
-_KEPT_CTE = """
+KEPT_CTE = """
 kept AS (
   SELECT seq, customer_id, product_id, star_rating, product_title FROM reviews
   WHERE customer_id IN (SELECT customer_id FROM reviews WHERE customer_id IS NOT NULL
@@ -20,7 +20,7 @@ kept AS (
     AND product_id IN (SELECT product_id FROM reviews WHERE product_id IS NOT NULL
                        GROUP BY product_id HAVING count(*) >= {min_product}))
 """
-_INDEX_CTES = _KEPT_CTE.format(min_customer=5, min_product=10) + """,
+_INDEX_CTES = KEPT_CTE.format(min_customer=5, min_product=10) + """,
 customers AS (
   SELECT customer_id, CAST(row_number() OVER (ORDER BY count(*) DESC, customer_id) - 1 AS INTEGER)
          AS "user", count(*) AS review_count
@@ -49,11 +49,11 @@ SELECT 'product', product_id, count(*) FROM reviews
 WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) >= 10
 """
 
-FILTER_LONG_TAIL_SQL = "WITH " + _KEPT_CTE.format(min_customer=5, min_product=10) + \
+FILTER_LONG_TAIL_SQL = "WITH " + KEPT_CTE.format(min_customer=5, min_product=10) + \
     "SELECT * FROM kept"
 
 LONG_TAIL_REPORT_SQL = "WITH " + ",".join(
-    _KEPT_CTE.format(min_customer=c, min_product=p).replace("kept AS", f"kept_{c}_{p} AS")
+    KEPT_CTE.format(min_customer=c, min_product=p).replace("kept AS", f"kept_{c}_{p} AS")
     for c, p in [(5, 10), STRICT_THRESHOLDS]) + " " + " UNION ALL ".join(
     f"""SELECT {c} AS min_customer, {p} AS min_product,
        (SELECT count(*) FROM reviews) AS rows_before,
@@ -66,7 +66,7 @@ LONG_TAIL_REPORT_SQL = "WITH " + ",".join(
                               HAVING count(*) < {p})) AS products_short"""
     for c, p in [(5, 10), STRICT_THRESHOLDS])
 
-MATRIX_SHAPE_SQL = "WITH " + _KEPT_CTE.format(min_customer=5, min_product=10) + """
+MATRIX_SHAPE_SQL = "WITH " + KEPT_CTE.format(min_customer=5, min_product=10) + """
 SELECT count(DISTINCT customer_id) AS users, count(DISTINCT product_id) AS items,
        count(*) AS ratings FROM kept
 """
@@ -80,12 +80,12 @@ SELECT seq, customer_id, product_id, star_rating, "user", item, split FROM prepa
 """
 RATING_TRIPLES_SQL = "WITH " + _INDEX_CTES + "SELECT * FROM triples"
 
-SPLIT_TRAIN_TEST_BY_HASH_SQL = "WITH " + _KEPT_CTE.format(min_customer=5, min_product=10) + """
+SPLIT_TRAIN_TEST_BY_HASH_SQL = "WITH " + KEPT_CTE.format(min_customer=5, min_product=10) + """
 SELECT seq, CASE WHEN md5('0:' || CAST(seq AS VARCHAR)) < '33333333' THEN 'test' ELSE 'train' END
        AS split FROM kept
 """
 
-PRODUCT_TITLES_SQL = "WITH " + _KEPT_CTE.format(min_customer=5, min_product=10) + """
+PRODUCT_TITLES_SQL = "WITH " + KEPT_CTE.format(min_customer=5, min_product=10) + """
 SELECT product_id, arg_max(product_title, seq) FILTER (WHERE product_title IS NOT NULL)
        AS product_title
 FROM kept GROUP BY product_id
@@ -149,10 +149,6 @@ def filter_long_tail(spark: SparkSession, tables_dir: str, min_customer: int = 5
     return _kept(spark, tables_dir, min_customer, min_product)
 
 
-def filter_long_tail_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _kept(spark, tables_dir, *STRICT_THRESHOLDS)
-
-
 def long_tail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return longtail.long_tail_report(tables.reviews(spark, tables_dir), [(5, 10), STRICT_THRESHOLDS])
 

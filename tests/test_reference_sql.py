@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from revrec.plans import feed_jobs, model_jobs, prepare_jobs, profile_jobs
+from revrec.plans import feed_jobs, history_jobs, model_jobs, prepare_jobs, profile_jobs
 from revrec.streaming import review_stats
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (feed_jobs, "bad_review_lines"), (feed_jobs, "read_review_dir"),
     (feed_jobs, "merge_feed_product_stats"), (feed_jobs, "stage_then_profile"),
     (model_jobs, "candidate_pairs"), (model_jobs, "model_config"), (model_jobs, "pack_requests"),
+    (history_jobs, "merge_review_history"), (history_jobs, "compare_delivery_with_history"),
+    (history_jobs, "similar_products"),
 ]
 
 STREAM_CASES = [
