@@ -18,7 +18,7 @@ from revrec.sources import model_store, tables
 
 # Settings of the submitted training job; the estimator defaults are TrainParams().
 SUBMITTED_JOB = TrainParams(num_emb=512, lr=0.01, momentum=0.9, wd=0.0, epochs=15)
-# Smaller starting weights, with which the model learns on small tables too.
+# Smaller starting weights, with which the model learns on small tables too, and steps few enough not to overfit.
 TUNED_JOB = TrainParams(num_emb=512, lr=0.01, epochs=15, magnitude=3.0, batch_size=256)
 
 _HISTORY_SCHEMA = T.StructType([T.StructField("epoch", T.IntegerType()),
