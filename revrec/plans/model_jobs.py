@@ -61,6 +61,21 @@ FROM chunked GROUP BY chunk
 """
 
 
+BOUNDED_PACK_REQUESTS_SQL = _PREPARED + """,
+test AS (SELECT seq, customer_id, product_id, row_number() OVER (ORDER BY seq) - 1 AS g, count(*) OVER () AS total
+         FROM prepared WHERE split = 'test'),
+sized AS (SELECT *, greatest(40, (total + 99) // 100) AS n FROM test),
+chunked AS (
+  SELECT *, CAST(CASE WHEN g < (total % n) * (total // n + 1) THEN g // (total // n + 1)
+                      ELSE (total % n) + (g - (total % n) * (total // n + 1)) // (total // n) END AS INTEGER) AS chunk
+  FROM sized)
+SELECT chunk, count(*) AS rows,
+       '{"customer_id":' || to_json(list(customer_id ORDER BY seq)) || ',"product_id":' ||
+       to_json(list(product_id ORDER BY seq)) || '}' AS payload
+FROM chunked GROUP BY chunk
+"""
+
+
 def _prepared(spark: SparkSession, tables_dir: str) -> prepare.PreparedRatings:
     return prepare.prepare_ratings(tables.reviews(spark, tables_dir))
 
@@ -81,6 +96,13 @@ def pack_requests(spark: SparkSession, tables_dir: str, n: int = 40) -> DataFram
     return serve.pack_test_requests(_prepared(spark, tables_dir).rows, n)
 
 
+def bounded_pack_requests(spark: SparkSession, tables_dir: str, pairs: int = 100) -> DataFrame:
+    """The test pairs in requests of at most ``pairs`` each, and in no fewer than 40."""
+    rows = _prepared(spark, tables_dir).rows
+    total = rows.where(F.col("split") == "test").count()
+    return serve.pack_test_requests(rows, max(40, -(-total // pairs)))
+
+
 def candidate_pairs(spark: SparkSession, tables_dir: str, users: tuple[int, ...] = (7, 8)) -> DataFrame:
     p = _prepared(spark, tables_dir)
     return recommend.candidate_pairs(p.customers, p.products, list(users))

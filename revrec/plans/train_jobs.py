@@ -81,10 +81,11 @@ def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _history(spark, _fit(p, TrainParams()).history)
 
 
-def _train_and_save(spark: SparkSession, tables_dir: str, params: TrainParams, out: str) -> DataFrame:
+def _train_and_save(spark: SparkSession, tables_dir: str, params: TrainParams, out: str,
+                    with_history: bool = True) -> DataFrame:
     """Write the model, the prepared ratings and a record of the run below ``out``; return the history."""
     p = _prepared(spark, tables_dir)
-    result = _fit(p, params)
+    result = _fit(p, params, with_history)
     model_store.save_model(result.model, f"{out}/model")
     p.rows.write.partitionBy("split").parquet(f"{out}/ratings")
     _record_run(spark, result, p, params, f"{out}/run")
@@ -101,14 +102,20 @@ def train_recommender_tuned(spark: SparkSession, tables_dir: str, out_dir: str |
     return _train_and_save(spark, tables_dir, TUNED_JOB, out_dir or job_folder(spark, "train_recommender_tuned"))
 
 
+def tuned_run(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> str:
+    """The folder of a finished tuned training run: ``run_dir``, or that of a new one."""
+    if run_dir is None:
+        run_dir = job_folder(spark, "tuned-run")
+        _train_and_save(spark, tables_dir, TUNED_JOB, run_dir, with_history=False)
+    return run_dir
+
+
 def recommend_for_targets_trained(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The ten products that a saved model rates highest for each requested customer.
 
     ``run_dir`` is the folder of a finished training run; without it one is trained first.
     """
-    if run_dir is None:
-        run_dir = job_folder(spark, "recommend_for_targets_trained")
-        train_recommender_tuned(spark, tables_dir, run_dir)
+    run_dir = tuned_run(spark, tables_dir, run_dir)
     titles = indexing.product_titles(spark.read.parquet(f"{run_dir}/ratings"))
     return recommend.recommend_for_targets(model_store.load_model(spark, f"{run_dir}/model"),
                                            tables.rec_targets(spark, tables_dir), titles, 10)

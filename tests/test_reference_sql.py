@@ -26,7 +26,7 @@ CASES = [
     (feed_jobs, "read_reviews"), (feed_jobs, "read_reviews_tolerant"),
     (feed_jobs, "bad_review_lines"), (feed_jobs, "read_review_dir"),
     (feed_jobs, "merge_feed_product_stats"), (feed_jobs, "stage_then_profile"),
-    (model_jobs, "candidate_pairs"), (model_jobs, "model_config"), (model_jobs, "pack_requests"),
+    (model_jobs, "candidate_pairs"), (model_jobs, "model_config"), (model_jobs, "pack_requests"), (model_jobs, "bounded_pack_requests"),
     (history_jobs, "merge_review_history"), (history_jobs, "compare_delivery_with_history"),
     (history_jobs, "similar_products"),
 ]
