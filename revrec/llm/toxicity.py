@@ -46,8 +46,8 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def choose_words(texts: DataFrame, most: int, least_texts: int) -> list[str]:
-    """The words whose presence tells most about the label, by their chi-square statistic."""
+def choose_words(texts: DataFrame, least_texts: int) -> list[str]:
+    """All words whose presence tells something about the label, by their chi-square statistic."""
     totals = texts.agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).first()
     n, t = totals["n"], totals["t"]
     held = (texts.select(F.explode("words").alias("word"), "toxic").groupBy("word")
@@ -56,8 +56,7 @@ def choose_words(texts: DataFrame, most: int, least_texts: int) -> list[str]:
     off = F.col("bad") - F.col("texts") * t / n
     statistic = off * off / (F.col("texts") * (t / n) * (1 - t / n) * (1 - F.col("texts") / n + 1 / n))
     # 10.8 is passed by one word in a thousand that says nothing about the label.
-    ranked = held.withColumn("statistic", statistic).where(F.col("statistic") > 10.8)
-    return [row["word"] for row in ranked.orderBy(F.desc("statistic"), "word").limit(most).collect()]
+    return [row["word"] for row in held.where(statistic > 10.8).select("word").collect()]
 
 
 def fit(rows: list[list[str]], labels: np.ndarray, words: list[str], swap_penalty: float,
@@ -68,49 +67,57 @@ def fit(rows: list[list[str]], labels: np.ndarray, words: list[str], swap_penalt
     of the log odds when an identity term is swapped, plus a ridge penalty.
     """
     place = {word: k for k, word in enumerate(words)}
-    data = np.zeros((len(rows), len(words)), dtype=np.float32)
-    changes = []  # what a swap takes away (-1) and puts in (+1)
-    for i, held in enumerate(rows):
-        data[i, [place[word] for word in held]] = 1
+    # Texts hold few of the words, so only (text, word) entries are kept.
+    lengths = np.array([len(held) for held in rows])
+    text = np.repeat(np.arange(len(rows)), lengths)
+    word = np.array([place[word] for held in rows for word in held], dtype=np.int64)
+    changes = []  # what a swap takes away and puts in, and its weight
+    for held in rows:
         for term in set(held) & ROW_OF.keys():
             others = [other for other in ROW_OF[term] if other != term and other not in held]
-            for other in others:
-                changes.append((place[term], place[other], 1 / len(others)))
-    pull = np.zeros((len(words), len(words)))
-    for old, new, share in changes:
-        pull[[old, new], [old, new]] += share
-        pull[[old, new], [new, old]] -= share
+            changes += [(place[term], place[other], 1 / len(others)) for other in others]
+    old, new, share = np.array(changes or [(0, 0, 0.0)]).T
+    old, new = old.astype(np.int64), new.astype(np.int64)
+
+    def per_word(values: np.ndarray, places: np.ndarray = word) -> np.ndarray:
+        return np.bincount(places, values, len(words))
+
     weights, bias = np.zeros(len(words)), float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
-    curvature = 0.25 * (data.sum(axis=1) + 1) @ (data.sum(axis=1) > -1)
-    diagonal = 0.25 * (data * (data.sum(axis=1) + 1)[:, None]).sum(axis=0) + 4 * swap_penalty * np.diag(pull) + penalty
+    curvature = 0.25 * (lengths + 1).sum()
+    diagonal = 0.25 * per_word((lengths + 1.0)[text]) + 4 * swap_penalty * (per_word(share, old) + per_word(share, new)) + penalty
     momentum = np.zeros(len(words) + 1)
     for step in range(steps):  # gradient steps scaled by a bound on each weight's curvature
         ahead = np.append(weights, bias) + step / (step + 3) * momentum
-        off = 1 / (1 + np.exp(-(data @ ahead[:-1].astype(np.float32) + ahead[-1]))) - labels
-        slope = off.astype(np.float32) @ data + 2 * swap_penalty * (pull @ ahead[:-1]) + penalty * ahead[:-1]
-        new = np.append(ahead[:-1] - slope / diagonal, ahead[-1] - off.sum() / curvature)
-        momentum = new - np.append(weights, bias)
-        weights, bias = new[:-1], new[-1]
+        totals = np.bincount(text, ahead[word], len(rows)) + ahead[-1]
+        off = 1 / (1 + np.exp(-np.clip(totals, -500, 500))) - labels
+        change = share * (ahead[old] - ahead[new])
+        slope = per_word(off[text]) + 2 * swap_penalty * (per_word(change, old) - per_word(change, new)) + penalty * ahead[:-1]
+        following = np.append(ahead[:-1] - slope / diagonal, ahead[-1] - off.sum() / curvature)
+        momentum = following - np.append(weights, bias)
+        weights, bias = following[:-1], following[-1]
     return ToxicityModel({word: float(w) for word, w in zip(words, weights)}, float(bias))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_texts: int = 20_000, most_words: int = 500,
-          least_texts: int = 5, swap_penalty: float = 10.0) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most_texts: int = 20_000, least_texts: int = 5,
+          swap_penalty: float = 10.0) -> ToxicityModel:
     """Learn from the documents for which ``labels`` (doc_id, toxic) says 0 or 1.
 
-    At most ``most_texts`` labels are used, chosen by the hash of their ids.
-    With no labelled document, or labels all alike, every text gets the same score.
+    At most ``most_texts`` labels are used, chosen by the hash of their ids. Every word
+    that at least ``least_texts`` of these texts hold and that tells something about the
+    label gets a weight. Repeated rows of a document count once. With no labelled
+    document, or labels all alike, every text gets the same score.
     """
     chosen = (labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_texts))
+              .dropDuplicates().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_texts))
     # At most ``most_texts`` ids and labels are sent, so no text is shuffled.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = stored(map_texts(sample, lambda: lambda texts: [[sorted(set(WORD.findall(t.lower()))) for t in texts]],
-                             "words array<string>", keep=("toxic",)), "toxicity")
+    found = map_texts(sample, lambda: lambda texts: [[sorted(set(WORD.findall(t.lower()))) for t in texts]],
+                      "words array<string>", keep=("doc_id", "toxic"))
+    texts = stored(found.groupBy("doc_id", "toxic").agg(F.min("words").alias("words")).select("toxic", "words"), "toxicity")
     seen = {row["toxic"] for row in texts.select("toxic").distinct().collect()}
     if seen != {0, 1}:
         return ToxicityModel({}, {(): 0.0, (0,): -5.0, (1,): 5.0}[tuple(seen)])
-    words = sorted({*choose_words(texts, most_words, least_texts), *ROW_OF})
+    words = sorted({*choose_words(texts, least_texts), *ROW_OF})
     known = F.array(*map(F.lit, words))
     rows = sorted(texts.select("toxic", F.array_intersect("words", known).alias("held")).collect())
     return fit([row["held"] for row in rows], np.array([row["toxic"] for row in rows]), words, swap_penalty)
