@@ -1,7 +1,8 @@
 """Cleans and encodes a text corpus in five stages, each stored before the next one reads it.
 
 Every stage takes the session, the documents its predecessor kept and the tables
-folder. All but the last return the columns of ``documents``.
+folder. All but the last return the columns of ``documents``. Null texts count as
+empty, and empty ones are kept but for copies; of rows with one doc_id one is kept.
 """
 
 from __future__ import annotations
@@ -23,10 +24,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.group_near_duplicates(docs, shingle_words=3, max_bits=2)
-    others = stored(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return docs.select(*DOCUMENT_COLUMNS).join(others, "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near-duplicates, once."""
+    groups = stored(simhash.group_near_duplicates(docs, shingle_words=3, max_bits=2), "near-duplicates")
+    others = groups.where("doc_id != component_id").select("doc_id")
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = docs.select(*DOCUMENT_COLUMNS).join(others, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return (kept.join(repeated, "doc_id", "left_anti")
+            .union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
