@@ -25,7 +25,8 @@ from revrec.llm.documents import map_texts
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MOST_KEPT = 24 << 20  # bytes of words held by one worker process; then it starts afresh
+MOST_KEPT = 160 << 20  # bytes of memory for the words held by one worker process; then it starts afresh
+WORD_OVERHEAD = 300  # bytes that a held word takes beyond three copies of its length
 LONG_WORD = 256  # bytes from which a word is divided; fewer fit the keys of CONTRACT_SQL
 STRIDE = LONG_WORD // 2  # bytes from the start of one stretch to that of the next
 WORDS_AT_ONCE = 25_000
@@ -117,7 +118,7 @@ class WordCoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.held = 0  # bytes of the words in it
+        self.held = 0  # memory they take, about
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         merges = [(ranks[token[:k]], ranks[token[k:]], rank) for token, rank in ranks.items()
                   for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
@@ -138,7 +139,7 @@ class WordCoder:
     def learn(self, new: list[str]) -> None:
         """Encode and decode words not met before."""
         coded = [word.encode() for word in new]
-        self.held += sum(map(len, coded))
+        self.held += sum(3 * len(word) + WORD_OVERHEAD for word in coded)
         short = [i for i, word in enumerate(coded) if len(word) < LONG_WORD]
         for begin in range(0, len(short), WORDS_AT_ONCE):
             chosen = short[begin:begin + WORDS_AT_ONCE]
