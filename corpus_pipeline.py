@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, once."""
     groups = stored(simhash.group_near_duplicates(docs, shingle_words=3, max_bits=2), "near-duplicates")
-    others = groups.where("doc_id != component_id").select("doc_id")
+    others = stored(groups.where("doc_id != component_id").select("doc_id"), "near-duplicate-ids")
     repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     kept = docs.select(*DOCUMENT_COLUMNS).join(others, "doc_id", "left_anti")
     if repeated.isEmpty():
