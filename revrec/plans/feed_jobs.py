@@ -1,5 +1,5 @@
 """Jobs over a landed review delivery: strict and tolerant reads, per-file report,
-quarantine, staging into the review table and merging into product statistics."""
+quarantine, staging into the review table and merging into product statistics and quantiles."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revrec.operators import profile
-from revrec.session import job_folder
+from revrec.operators.dense_rank import dense_positions
+from revrec.session import job_folder, materialize
 from revrec.sources import review_text, tables
-from revrec.sources.stats_table import StatsTable
+from revrec.sources.stats_table import QuantileTable, StatsTable
 from revrec.sources.versions import read_if_present
 
 STAGED_COLUMNS = ["file_name", "line_no", "seq", "marketplace", "customer_id", "review_id",
@@ -189,8 +190,32 @@ def merge_feed_product_stats(spark: SparkSession, tables_dir: str,
     """
     out = out_dir or job_folder(spark, "merge_feed_product_stats")
     table = StatsTable(spark, f"{out}/product_stats")
-    table.create(profile.project_ratings(tables.reviews(spark, tables_dir)))
+    if not table.exists():
+        table.create(profile.project_ratings(tables.reviews(spark, tables_dir)))
     lines = _lines(spark, tables_dir)
     table.merge(lines)
     table.merge(lines)
-    return table.current().select("product_id", "average_rating", "review_count", "new_rows")
+    return table.current()
+
+
+def landings(lines: DataFrame, most: int = 8) -> list[DataFrame]:
+    """A delivery's lines file by file in landing order; of many files, neighbouring ones together in ``most`` steps."""
+    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("first"))
+    placed = materialize(dense_positions(files, [F.asc("first"), F.asc("file_name")], "place").select("file_name", "place"))
+    count = placed.count()
+    steps = min(count, most)
+    step = F.floor(F.col("place") * steps / F.lit(count))
+    return [lines.join(placed.where(step == i), "file_name", "left_semi") for i in range(steps)]
+
+
+def merge_feed_product_quantiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rating and vote quantiles per product, from stored summaries into which landed files are merged in order.
+
+    The summaries are stored below ``out_dir`` by the first run; later runs merge only new files.
+    """
+    table = QuantileTable(spark, f"{out_dir or job_folder(spark, 'merge_feed_product_quantiles')}/product_quantiles")
+    if not table.exists():
+        table.create(tables.reviews(spark, tables_dir))
+    for landed in landings(_lines(spark, tables_dir)):
+        table.merge(landed)
+    return table.current()

@@ -2,7 +2,7 @@
 
 The stream is aggregated by Spark's stateful aggregation (state and progress
 in the checkpoint folder) in update mode: each micro-batch emits only the keys
-it changed, which are upserted into a versioned statistics table. The
+it changed, which are upserted into a stored statistics table. The
 figures kept are additive (row count, rating sum, rating count), so the
 table after the last batch equals the batch aggregate over all rows.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revrec.session import job_folder
-from revrec.streaming.sinks import parquet_stream, VersionedTable
+from revrec.streaming.sinks import keep_current, parquet_stream
 
 
 def review_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -22,20 +22,6 @@ def review_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return parquet_stream(spark, folder, glob, max_files_per_trigger)
 
 
-def _run(stream_agg: DataFrame, keys: list[str], table_root: str, checkpoint: str) -> VersionedTable:
-    spark = stream_agg.sparkSession
-    table = VersionedTable(spark, table_root, keys)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-
-    query = (stream_agg.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(upsert).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table
-
-
 def product_stats_stream(stream: DataFrame) -> DataFrame:
     return (stream.where(F.col("product_id").isNotNull()).groupBy("product_id")
             .agg(F.count(F.lit(1)).alias("review_count"),
@@ -54,23 +40,23 @@ def rating_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_product_stats(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
-    table = _run(product_stats_stream(stream), ["product_id"], table_root, checkpoint)
-    return table.read().select(
+    table = keep_current(product_stats_stream(stream), ["product_id"], table_root, checkpoint)
+    return table.select(
         "product_id",
         F.try_divide(F.col("rating_sum").cast("double"), F.col("rating_count")).alias("average_rating"),
         "review_count")
 
 
 def run_customer_counts(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
-    table = _run(customer_counts_stream(stream), ["customer_id"], table_root, checkpoint)
-    return table.read().select("customer_id", "review_count")
+    table = keep_current(customer_counts_stream(stream), ["customer_id"], table_root, checkpoint)
+    return table.select("customer_id", "review_count")
 
 
 def run_rating_distribution(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
-    table = _run(rating_counts_stream(stream), ["star_rating"], table_root, checkpoint)
+    table = keep_current(rating_counts_stream(stream), ["star_rating"], table_root, checkpoint)
     total = F.sum("review_count").over(Window.partitionBy(F.lit(0)))
     # One row per distinct rating value reaches this window.
-    return table.read().select("star_rating", "review_count",
+    return table.select("star_rating", "review_count",
                                (F.col("review_count") / total).alias("share"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from revrec.sources.versions import Versions
+from revrec.sources.parted_table import PartedTable
 
 
 def parquet_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -46,22 +46,25 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(root)
 
 
-class VersionedTable:
-    """A keyed table updated per micro-batch: version ``b`` = version ``b-1`` upserted with
-    batch ``b``'s changed keys. Readers take the highest committed version."""
+def keep_current(figures: DataFrame, keys: list[str], root: str, checkpoint: str) -> DataFrame:
+    """Run a stream of aggregates until all that has landed is counted; returns the stored table of its newest rows.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark, self.keys, self.versions = spark, keys, Versions(spark, root)
+    Every micro-batch emits the keys it changed with their whole figures, which
+    replace the stored ones: a replayed batch writes the same rows again. Only the
+    parts of the table that hold changed keys are rewritten.
+    """
+    table = PartedTable(figures.sparkSession, root, keys[0], parts=16)
+
+    def replace(old: DataFrame | None, changed: DataFrame) -> DataFrame:
+        return changed if old is None else old.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
 
-    def read(self, below: int | None = None) -> DataFrame | None:
-        """The newest committed table (before version ``below``), or None."""
-        newest = self.versions.latest(below)
-        return self.spark.read.parquet(newest[1]) if newest else None
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # used more than once
+        table.update(batch, replace)
+        batch.unpersist()
 
-    def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        base = self.read(below=batch_id)
-        merged = changed if base is None else \
-            base.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-        folder = self.versions.new_folder(batch_id)
-        merged.write.parquet(folder)
-        self.versions.commit(batch_id, folder)
+    query = (figures.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(upsert).trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = table.read()
+    return figures.sparkSession.createDataFrame([], figures.schema) if rows is None else rows

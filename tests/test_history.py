@@ -93,3 +93,25 @@ def test_column_comparison_without_a_side(spark):
     assert found == {"a": (3, 0, 3, 3, 0, None), "b": (3, 1, 3, 0, 1, 0.5)}
     empty = drift.compare_columns(old.limit(0), new.limit(0), ["a", "b"]).collect()
     assert {tuple(row) for row in empty} == {("a", 0, 0, 0, 0, 0, None), ("b", 0, 0, 0, 0, 0, None)}
+
+
+def test_reasons_are_the_most_similar_liked_products(spark):
+    rows, table = random_reviews(spark, 40, 30, 900, 3)
+    latest = {(row[1], row[2]): row[3] for row in rows if row[3] is not None}
+    customers = sorted({c for c, _ in latest})
+    products = sorted({p for _, p in latest})
+    length = {p: sum(r * r for (_, q), r in latest.items() if q == p) for p in products}
+
+    def alike(p, q):
+        dot = sum(latest[c, p] * latest[c, q] for c in customers if (c, p) in latest and (c, q) in latest)
+        return round(dot / sqrt(length[p] * length[q]), 9)
+    asked = [(n, c, p) for n, c in enumerate([*customers[:12], customers[0], 999]) for p in [*products[:10], "unknown"]]
+    want = {}
+    for n, c, p in asked:
+        liked = [(-alike(p, q), -r, q) for (d, q), r in latest.items() if d == c and r >= 4 and q != p and p in length and alike(p, q)]
+        similarity_, rating, reason = min(liked, default=(None, None, None))
+        want[n, c, p] = (None, None, None) if reason is None else (reason, -rating, -similarity_)
+    found = similarity.explain_recommendations(spark.createDataFrame(asked, "target_id int, customer_id long, product_id string"),
+                                               table.where("customer_id is not null"))
+    rows = found.select("target_id", "customer_id", "product_id", "because_id", "because_rating", "similarity").collect()
+    assert {tuple(row)[:3]: tuple(row)[3:] for row in rows} == want and len(rows) == len(asked)

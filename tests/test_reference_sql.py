@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same_rows
 from revrec.plans import feed_jobs, history_jobs, model_jobs, prepare_jobs, profile_jobs
-from revrec.streaming import review_stats
+from revrec.streaming import rating_trends, review_stats
 
 CASES = [
     (profile_jobs, "project_ratings"), (profile_jobs, "customer_review_counts"),
@@ -35,6 +35,7 @@ STREAM_CASES = [
     (review_stats.stream_customer_review_counts, profile_jobs.CUSTOMER_REVIEW_COUNTS_SQL),
     (review_stats.stream_product_rating_stats, profile_jobs.PRODUCT_RATING_STATS_SQL),
     (review_stats.stream_rating_distribution, profile_jobs.RATING_DISTRIBUTION_SQL),
+    (rating_trends.stream_rating_trends, rating_trends.STREAM_RATING_TRENDS_SQL),
 ]
 
 
