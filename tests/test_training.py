@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from revrec.model.train import NeuralMFEstimator, TrainParams, cut_into_cells
+from revrec.model.train import NeuralMFEstimator, TrainParams, average_copies, cut_into_cells
 from revrec.model.linear import fit_linear_mf, predict_linear
 
 
@@ -113,3 +114,23 @@ def test_rows_without_ratings_keep_their_start(spark, planted):
     assert before.keys() == after.keys() == set(range(60))
     assert all(before[user] == after[user] for user in range(30, 60))
     assert any(before[user] != after[user] for user in range(30))
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_errors_measured_in_cells_are_those_of_the_model(spark, planted, blocks):
+    from revrec.model.evaluate import split_mse_table
+
+    triples, customers, products = planted
+    params = TrainParams(num_emb=8, lr=0.05, epochs=2, batch_size=64, magnitude=1.0, num_blocks=blocks)
+    result = NeuralMFEstimator(params).fit(triples.where("split = 'train'"), customers, products, triples)
+    for model, errors in ((result.start, result.errors[0]), (result.model, result.errors[-1])):
+        assert errors == pytest.approx(split_mse_table(model.score_indexed(triples)), rel=1e-6)
+
+
+def test_copies_are_averaged_across_batches():
+    rows = pd.DataFrame({"side": ["P", "P", "P", "Q", "test"], "idx": [0, 1, 1, 1, 0], "n": [1, 1, 3, 2, 7],
+                         "squares": [None] * 4 + [3.5],
+                         "state": [np.array([value], "float32") for value in (1, 2, 6, 4)] + [None]})
+    found = pd.concat(average_copies([rows[:2], rows[2:3], rows[3:]]))
+    assert found["side"].tolist() == ["P", "P", "Q", "test"] and found["n"].tolist() == [1, 4, 2, 7]
+    assert [state[0] for state in found["state"][:3]] == [1, 5, 4] and found["squares"].iat[-1] == 3.5
