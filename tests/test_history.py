@@ -115,3 +115,29 @@ def test_reasons_are_the_most_similar_liked_products(spark):
                                                table.where("customer_id is not null"))
     rows = found.select("target_id", "customer_id", "product_id", "because_id", "because_rating", "similarity").collect()
     assert {tuple(row)[:3]: tuple(row)[3:] for row in rows} == want and len(rows) == len(asked)
+
+
+def test_most_similar_products_are_those_of_all_pairs(spark):
+    """In blocks, and for a product with more customers than a block should hold."""
+    from revrec.operators import similarity
+
+    rng = np.random.default_rng(3)  # made-up ratings; customer 0 rated every product
+    rated = {(int(c), int(i)): int(r) for c, i, r in zip(rng.integers(1, 60, 900), rng.integers(0, 40, 900) ** 2 // 40, rng.integers(0, 6, 900))}
+    rated |= {(0, i): 1 + i % 5 for i in range(40)}
+    ratings = spark.createDataFrame([(c, f"P{i:02d}", r) for (c, i), r in rated.items()], "customer_id long, product_id string, rating long")
+    products = similarity.number_products(ratings)
+    numbered = ratings.join(products, "product_id").select("customer_id", "item", "rating")
+    table = np.zeros((60, 40))
+    for (c, i), r in rated.items():
+        table[c, i] = r
+    there = np.zeros((60, 40))
+    there[tuple(zip(*rated))] = 1
+    size = np.sqrt((table ** 2).sum(0))
+    alike, common = np.round(table.T @ table / np.outer(size, size), 9), there.T @ there
+    best = {a: sorted((b for b in range(40) if b != a and common[a, b]), key=lambda b: (-alike[a, b], b))[:5] for a in range(40)}
+    pairs = similarity.nearest_pairs(numbered, products, 5, ratings_at_once=100, most_customers=40).collect()
+    assert len(pairs) < 40 * 39 / 2  # only popular products have more than five
+    for a, wanted in best.items():
+        found = {row["b"]: row for row in pairs if row["a"] == a}
+        assert set(wanted) <= set(found)
+        assert all(found[b]["dot"] == (table[:, a] @ table[:, b]) and found[b]["common"] == common[a, b] for b in wanted)
