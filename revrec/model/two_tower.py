@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from revrec.functions.vectors import affine_relu, dot
 from revrec.session import ship_package
 
-_USERS_AT_ONCE = 256  # rows of the score matrix held at once in a ranking task
+_SCORES_AT_ONCE = 1 << 20  # of the score matrix in a ranking task
 
 
 @dataclass
@@ -168,8 +168,9 @@ def _cell_top_k(k: int):
         b = np.stack(right["vec"].to_numpy())
         keep = min(k, len(b))
         users, items, preds = [], [], []
-        for begin in range(0, len(a), _USERS_AT_ONCE):
-            scores = a[begin:begin + _USERS_AT_ONCE] @ b.T
+        at_once = max(1, _SCORES_AT_ONCE // len(b))
+        for begin in range(0, len(a), at_once):
+            scores = a[begin:begin + at_once] @ b.T
             kth = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
             for row, threshold in enumerate(kth):
                 cand = np.nonzero(scores[row] >= threshold)[0]  # product_id order

@@ -105,3 +105,23 @@ def test_a_hot_product_is_split_in_the_long_tail_filter(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_ranking_a_large_block_holds_few_scores_at_once():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+
+    from revrec.model.two_tower import _cell_top_k
+
+    rng = np.random.default_rng(0)
+    users = pd.DataFrame({"user": np.arange(300), "vec": list(rng.random((300, 2)))})
+    items = pd.DataFrame({"item": np.arange(60_000), "product_id": [f"{i:06d}" for i in range(60_000)], "vec": list(rng.random((60_000, 2)))})
+    tracemalloc.start()
+    found = _cell_top_k(3)(users, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    best = np.argsort(-(np.stack(users["vec"])[:1] @ np.stack(items["vec"]).T)[0], kind="stable")[:3]
+    assert len(found) == 900 and found["item"].tolist()[:3] == best.tolist()
+    assert peak < 100e6
