@@ -70,12 +70,14 @@ SELECT product_id, CAST(rank AS INTEGER) AS rank, similar_id, similarity, common
 def merge_review_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the landed delivery into the stored history, and return each review in its latest version.
 
-    The history is stored below ``out_dir`` by the first run; later runs merge only new files.
+    The history is stored below ``out_dir`` by the first run, with the delivery; later runs merge only new files.
     """
     history = ReviewHistory(spark, f"{out_dir or job_folder(spark, 'merge_review_history')}/history")
+    lines = tables.review_lines(spark, tables_dir)
     if history.table.versions.latest() is None:
-        history.create(tables.reviews(spark, tables_dir))
-    history.merge(tables.review_lines(spark, tables_dir))
+        history.create(tables.reviews(spark, tables_dir), lines)
+    else:
+        history.merge(lines)
     return history.current()
 
 

@@ -38,19 +38,28 @@ class ReviewHistory:
     def __init__(self, spark: SparkSession, path: str, parts: int = 64):
         self.spark, self.table = spark, PartedTable(spark, path, "part_key", parts)
 
-    def _add(self, rows: DataFrame, source: str, files: DataFrame) -> None:
+    def _typed(self, rows: DataFrame, source: str) -> DataFrame:
         typed = {"landed_at": "timestamp", "file_name": "string", "line_no": "bigint", "seq": "bigint"}
         missing = [F.lit(None).cast(kind).alias(name) for name, kind in typed.items() if name not in rows.columns]
-        rows = rows.select("*", *missing).select(
+        return rows.select("*", *missing).select(
             F.lit(source).alias("source"), F.lit(1).cast("bigint").alias("versions"), *REVIEW_FIELDS, *ORDER,
             # Rows without an id are spread by their place.
             F.coalesce("review_id", F.concat_ws(":", "file_name", "line_no", "seq")).alias("part_key"))
+
+    def _add(self, rows: DataFrame, files: DataFrame) -> None:
         self.table.update(rows, lambda old, new: latest_versions(new if old is None else old.unionByName(new)),
                           {"files": files})
 
-    def create(self, reviews: DataFrame) -> None:
-        """Start from reviews with a unique ``seq``, of which a larger one is later."""
-        self._add(reviews, "history", self.spark.createDataFrame([], "file_name string"))
+    def create(self, reviews: DataFrame, lines: DataFrame | None = None) -> None:
+        """Start from reviews with a unique ``seq``, of which a larger one is later.
+
+        A delivery of ``lines`` is merged in the same write, so that the history isn't rewritten for it.
+        """
+        rows, files = self._typed(reviews, "history"), self.spark.createDataFrame([], "file_name string")
+        if lines is not None:
+            rows = rows.unionByName(self._typed(review_text.parse_tolerant(lines), "delivery"))
+            files = lines.select("file_name").distinct()
+        self._add(rows, files)
 
     def merge(self, lines: DataFrame) -> bool:
         """Merge a landed delivery; files merged before are left out. False if nothing was new."""
@@ -59,7 +68,7 @@ class ReviewHistory:
         files = materialize(fresh.select("file_name").distinct())
         if files.isEmpty():
             return False
-        self._add(review_text.parse_tolerant(fresh), "delivery", known.union(files))
+        self._add(self._typed(review_text.parse_tolerant(fresh), "delivery"), known.union(files))
         return True
 
     def current(self) -> DataFrame:

@@ -141,3 +141,13 @@ def test_most_similar_products_are_those_of_all_pairs(spark):
         found = {row["b"]: row for row in pairs if row["a"] == a}
         assert set(wanted) <= set(found)
         assert all(found[b]["dot"] == (table[:, a] @ table[:, b]) and found[b]["common"] == common[a, b] for b in wanted)
+
+
+def test_first_merge_writes_the_history_once(spark, odd_dir, scratch_dir):
+    from revrec.sources import tables
+    from revrec.sources.review_history import ReviewHistory
+
+    history_jobs.merge_review_history(spark, odd_dir, scratch_dir)
+    history = ReviewHistory(spark, f"{scratch_dir}/history")
+    assert history.table.versions.latest()[0] == 0
+    assert not history.merge(tables.review_lines(spark, odd_dir))  # its files are known
