@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -134,3 +137,29 @@ def test_copies_are_averaged_across_batches():
     found = pd.concat(average_copies([rows[:2], rows[2:3], rows[3:]]))
     assert found["side"].tolist() == ["P", "P", "Q", "test"] and found["n"].tolist() == [1, 4, 2, 7]
     assert [state[0] for state in found["state"][:3]] == [1, 5, 4] and found["squares"].iat[-1] == 3.5
+
+
+def test_many_cells_are_trained_in_waves(spark, planted):
+    """Small cells stand for a large table; the errors are those of the model, and it learns."""
+    from revrec.model.evaluate import split_mse_table
+
+    triples, customers, products = planted
+    params = TrainParams(num_emb=8, lr=0.05, epochs=3, dropout_p=0.0, batch_size=8, magnitude=1.0, cell_rows=45)
+    result = NeuralMFEstimator(params).fit(triples.where("split = 'train'"), customers, products, triples)
+    assert result.num_blocks >= 4 * spark.sparkContext.defaultParallelism
+    assert result.errors[-1]["train"] < result.errors[0]["train"]
+    assert result.errors[-1] == pytest.approx(split_mse_table(result.model.score_indexed(triples)), rel=1e-6)
+
+
+def test_shuffle_files_go_with_their_job(spark):
+    from revrec.session import materialize, shuffles_removed
+
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"shuffle_\d+_\d+_0\.data", blocks.getAllFiles().mkString(" ")))
+    before = shuffles()
+    with shuffles_removed(spark):
+        stored = materialize(spark.range(1000).repartition("id"))
+    deadline = time.monotonic() + 20
+    while (left := shuffles() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left and stored.count() == 1000
