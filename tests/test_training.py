@@ -130,6 +130,32 @@ def test_errors_measured_in_cells_are_those_of_the_model(spark, planted, blocks)
         assert errors == pytest.approx(split_mse_table(model.score_indexed(triples)), rel=1e-6)
 
 
+def test_errors_are_measured_only_where_asked(spark, planted):
+    triples, customers, products = planted
+    params = TrainParams(num_emb=4, lr=0.05, epochs=3, batch_size=64, magnitude=1.0, num_blocks=3)
+    fit = lambda every: NeuralMFEstimator(params).fit(triples.where("split = 'train'"), customers, products, triples, every)
+    every, ends = fit(True).errors, fit(False).errors
+    assert [bool(found) for found in ends] == [True, False, False, True] and all(every)
+    assert ends[0] == pytest.approx(every[0]) and ends[-1] == pytest.approx(every[-1], rel=1e-4)
+
+
+def test_training_keeps_no_ids_or_titles(spark, scratch_dir):
+    """Of the prepared ratings only the numeric rows stay stored, with the same numbers and split."""
+    from revrec.operators.prepare import prepare_ratings
+    from revrec.plans.train_jobs import _prepared
+
+    spark.range(400).select(
+        F.col("id").alias("seq"), (F.col("id") % 11).alias("customer_id"), F.concat(F.lit("P"), F.col("id") % 7).alias("product_id"),
+        (F.col("id") % 5 + 1).cast("int").alias("star_rating"), F.lit("A title").alias("product_title"),
+    ).write.parquet(f"{scratch_dir}/reviews.parquet")
+    triples, customers, products = _prepared(spark, scratch_dir)
+    expected = prepare_ratings(spark.read.parquet(f"{scratch_dir}/reviews.parquet"))
+    assert triples.columns == ["seq", "user", "item", "star_rating", "split"] and triples.count() == 400
+    assert sorted(triples.collect()) == sorted(expected.triples().collect())
+    assert sorted(customers.collect()) == sorted(expected.customers.collect())
+    assert sorted(products.collect()) == sorted(expected.products.collect())
+
+
 def test_copies_are_averaged_across_batches():
     rows = pd.DataFrame({"side": ["P", "P", "P", "Q", "test"], "idx": [0, 1, 1, 1, 0], "n": [1, 1, 3, 2, 7],
                          "squares": [None] * 4 + [3.5],
@@ -144,7 +170,8 @@ def test_many_cells_are_trained_in_waves(spark, planted):
     from revrec.model.evaluate import split_mse_table
 
     triples, customers, products = planted
-    params = TrainParams(num_emb=8, lr=0.05, epochs=3, dropout_p=0.0, batch_size=8, magnitude=1.0, cell_rows=45)
+    params = TrainParams(num_emb=8, lr=0.05, epochs=3, dropout_p=0.0, batch_size=8, magnitude=1.0, cell_rows=45,
+                         wave_bytes=1)
     result = NeuralMFEstimator(params).fit(triples.where("split = 'train'"), customers, products, triples)
     assert result.num_blocks >= 4 * spark.sparkContext.defaultParallelism
     assert result.errors[-1]["train"] < result.errors[0]["train"]
