@@ -73,8 +73,7 @@ def fit_neural_mf(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def fit_neural_mf_stratified(spark: SparkSession, tables_dir: str, blocks: int = 8) -> DataFrame:
     """Train and test error per epoch when the defaults run on ``blocks`` cells in parallel."""
-    p = prepare.prepare_ratings(tables.reviews(spark, tables_dir))
-    result = _fit(p.triples(), p.customers, p.products, TrainParams(num_blocks=blocks))
+    result = _fit(*_prepared(spark, tables_dir), TrainParams(num_blocks=blocks))
     return _history(spark, result.history).withColumn("blocks", F.lit(result.num_blocks))
 
 
