@@ -78,8 +78,7 @@ def fit_neural_mf_stratified(spark: SparkSession, tables_dir: str, blocks: int =
 
 
 def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = prepare.prepare_ratings(tables.reviews(spark, tables_dir))
-    return _history(spark, _fit(p.triples(), p.customers, p.products, TrainParams()).history)
+    return _history(spark, _fit(*_prepared(spark, tables_dir), TrainParams()).history)
 
 
 def _train_and_save(spark: SparkSession, tables_dir: str, params: TrainParams, out: str,
