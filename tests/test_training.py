@@ -190,3 +190,21 @@ def test_shuffle_files_go_with_their_job(spark):
     while (left := shuffles() - before) and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not left and stored.count() == 1000
+
+
+def test_training_leaves_only_the_model_in_memory(spark, planted, monkeypatch):
+    """The driver's references to what was stored while training are gone when it ends."""
+    from revrec.model import train
+
+    stored, store = [], train.materialize
+
+    def noted(df):
+        found = store(df)
+        stored.append(spark._jvm.java.lang.ref.WeakReference(found._jdf))
+        return found
+    monkeypatch.setattr(train, "materialize", noted)
+    triples, customers, products = planted
+    params = TrainParams(num_emb=4, lr=0.05, epochs=2, batch_size=64, magnitude=1.0, num_blocks=3)
+    result = NeuralMFEstimator(params).fit(triples.where("split = 'train'"), customers, products, triples)
+    assert len(stored) > 5 and not [held for held in stored if not held.refersTo(None)]
+    assert result.model.user_factors.count() == customers.count()
